@@ -53,9 +53,11 @@ def fit_and_score(
     scored = mean_path_lengths(
         points, nodes, models.drop("c_psi"), key, features, counts=node_bounds(rows, key, variable)
     )
-    norm = F.broadcast(models.select(key, "c_psi"))
+    norm = F.broadcast(models.select(key, "c_psi", F.col("num_trees").alias("_trees")))
     scored = scored.join(norm, key, "left")
-    scored = scored.withColumn("anomaly_score", anomaly_score(F.col("avg_path_length"), F.col("c_psi"))).drop("c_psi")
+    scored = scored.withColumn(
+        "anomaly_score", anomaly_score(F.col("avg_path_length"), F.col("c_psi"), F.col("_trees"))
+    ).drop("c_psi", "_trees")
     return scored, nodes, rows
 
 

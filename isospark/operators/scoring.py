@@ -330,11 +330,12 @@ def tree_path_lengths(
     return result
 
 
-def anomaly_score(avg_path: Column, c_psi: Column) -> Column:
+def anomaly_score(avg_path: Column, c_psi: Column, num_trees: Column | None = None) -> Column:
     """2^(-avg_path / c(psi)); 0 when c(psi) is 0 or the forest has no trees."""
-    return F.when(c_psi > 0, F.pow(F.lit(2.0), -avg_path / c_psi)).otherwise(
-        F.when(avg_path.isNotNull(), F.lit(0.0))
-    )
+    trees_ok = F.lit(True) if num_trees is None else (num_trees > 0)
+    return F.when(avg_path.isNull(), F.lit(None).cast("double")).when(
+        trees_ok & (c_psi > 0), F.pow(F.lit(2.0), -avg_path / c_psi)
+    ).otherwise(F.lit(0.0))
 
 
 def _mean_path_by_joins(points, nodes, models, key, features, out) -> DataFrame:
