@@ -59,3 +59,120 @@ def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(
         F.col("point_id").alias("vec_id"), "avg_path_length", "anomaly_score", F.col("rank").cast("long").alias("rank")
     )
+
+
+def event_points(events: DataFrame) -> DataFrame:
+    """Event vectors [value, hour of ts, props.k]; events lacking a finite value or k are dropped.
+
+    Repeated event ids keep one deterministic row (the smallest by timestamp,
+    value and k).
+    """
+    k = F.get_json_object(F.col("props"), "$.k").try_cast("double")
+    feats = F.array(F.col("value").cast("double"), F.hour(F.col("ts")).cast("double"), k)
+    rows = events.select(F.col("event_id").cast("long").alias("point_id"), feats.alias("features"), F.col("ts"))
+    kept = rows.where(finite_vector())
+    return kept.groupBy("point_id").agg(F.min(F.struct("ts", "features"))["features"].alias("features"))
+
+
+def event_outliers(spark: SparkSession, data_dir: str, quiet: bool = True) -> DataFrame:
+    """Unusual events by value, hour of day and the numeric property k."""
+    events = read_table(spark, data_dir, "events")
+    points = event_points(events)
+    if not quiet:
+        total = events.select("event_id").distinct().count()
+        kept = points.count()
+        print(f"events dropped for a missing or non-finite value or k: {total - kept}")
+    scored, _, rows = score_vectors(points)
+    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id", largest=largest_group(rows))
+    return ranked.select(F.col("point_id").alias("event_id"), "anomaly_score", F.col("rank").cast("long"))
+
+
+LINEITEM_FEATURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
+
+
+def lineitem_points(lineitem: DataFrame) -> DataFrame:
+    """Line items as points numbered 0..n-1 in the order of all their columns."""
+    from isospark.operators.indexing import dense_index
+
+    cols = lineitem.columns
+    feats = F.array(*[F.col(c).cast("double") for c in LINEITEM_FEATURES])
+    rows = lineitem.where(F.forall(feats, lambda x: x.isNotNull())).withColumn("features", feats)
+    rows = rows.where(finite_vector()).withColumn("forest", F.lit(0).cast("long"))
+    numbered = dense_index(rows, ["forest"], cols, "point_id")
+    return numbered.select("point_id", "l_orderkey", "l_linenumber", "features")
+
+
+def lineitem_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line item scored on quantity, price, discount and tax."""
+    points = lineitem_points(read_table(spark, data_dir, "lineitem"))
+    scored, _, rows = score_vectors(points)
+    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id", largest=largest_group(rows))
+    return ranked.select(
+        "point_id", F.col("l_orderkey").cast("long"), F.col("l_linenumber").cast("int"), "anomaly_score",
+        F.col("rank").cast("long"),
+    )
+
+
+SMALL_TABLES = (("customer", "c_custkey", "c_acctbal"), ("supplier", "s_suppkey", "s_acctbal"))
+
+
+def small_table_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forests on tables that may hold fewer rows than the sample size.
+
+    One forest per table, keyed by its position in the list; psi is
+    min(256, n), so every tree then uses all rows.
+    """
+    parts = []
+    for i, (name, id_col, value) in enumerate(SMALL_TABLES):
+        t = read_table(spark, data_dir, name)
+        parts.append(
+            t.select(
+                F.lit(i).cast("long").alias("forest"),
+                F.lit(name).alias("table_name"),
+                F.col(id_col).cast("long").alias("point_id"),
+                F.array(F.col(value).cast("double")).alias("features"),
+            ).where(finite_vector())
+        )
+    points = parts[0]
+    for p in parts[1:]:
+        points = points.unionByName(p)
+    schema = StructType(
+        [StructField("forest", LongType()), StructField("num_trees", IntegerType()),
+         StructField("sample_size", IntegerType()), StructField("seed", LongType())]
+    )
+    params = local_frame(spark, [(i, NUM_TREES, SAMPLE_SIZE, SEED) for i in range(len(SMALL_TABLES))], schema)
+    scored, _, _ = fit_and_score(points, params, "forest")
+    return scored.select("table_name", F.col("point_id").alias("id"), "anomaly_score")
+
+
+def orders_sample_exact(spark: SparkSession, data_dir: str, k: int = 256, seed: int = SEED) -> DataFrame:
+    """Exactly min(k, n) distinct orders drawn uniformly, reproducibly from ``seed``."""
+    from isospark.operators.sampling import sample_exact
+
+    orders = read_table(spark, data_dir, "orders").select(
+        F.lit(0).cast("long").alias("forest"), F.col("o_orderkey").cast("long"), "o_totalprice"
+    )
+    schema = StructType([StructField("forest", LongType()), StructField("seed", LongType()), StructField("k", LongType())])
+    params = local_frame(spark, [(0, seed, k)], schema)
+    got = sample_exact(orders, params, "forest", "o_orderkey", ["o_totalprice"])
+    return got.select("o_orderkey", "o_totalprice")
+
+
+def orders_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order amounts written as labelled six-decimal CSV and loaded back as points."""
+    from isospark.operators.indexing import dense_index
+    from isospark.runtime import job_output_root
+    from isospark.sources.csv_points import read_csv_points, write_points_csv
+
+    orders = read_table(spark, data_dir, "orders")
+    feats = F.array(F.col("o_totalprice").cast("double"), F.col("o_custkey").cast("double"))
+    rows = orders.select(
+        F.lit(0).cast("long").alias("_set"), F.col("o_orderkey").cast("long"), feats.alias("features"),
+        F.coalesce(F.col("o_orderstatus"), F.lit("")).alias("label"),
+    ).where(F.forall("features", lambda x: x.isNotNull()))
+    ordered = dense_index(rows, ["_set"], ["o_orderkey"], "position")
+    root = job_output_root(spark, "orders-csv")
+    write_points_csv(ordered, "_set", "position", root)
+    back = read_csv_points(spark, f"{root}/_set=0", [0, 1], 2, header=True)
+    keys = ordered.select(F.col("position").alias("point_id"), "o_orderkey")
+    return back.join(keys, "point_id").select("point_id", "o_orderkey", "features", "label")
