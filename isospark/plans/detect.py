@@ -23,6 +23,8 @@ from isospark.operators.ranking import rank_by_score
 from isospark.operators.requests import request_failures
 from isospark.plans.requests import RequestData
 from isospark.runtime import job_output_root
+from isospark.runtime import path_exists as _exists
+from isospark.runtime import rename_path as _rename
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
 
 RESULT_HEADER = "PointID,AnomalyScore,AvgPathLength,Label"
@@ -45,26 +47,6 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_job(spark, data_dir, job_output_root(spark, "detect"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, t = _fs(spark, dst)
-    parent = t.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, t))
-
-
 def detect_job(spark: SparkSession, data_dir: str, output_root: str, quiet: bool = False) -> DataFrame:
     """Run detection for every valid request not yet finished under ``output_root``.
 

@@ -101,3 +101,33 @@ def local_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(r), schema.fields)]) for r in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` (creating the parent), as one file-system operation."""
+    fs, s = _hadoop_fs(spark, src)
+    _, t = _hadoop_fs(spark, dst)
+    parent = t.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(s, t))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it is missing)."""
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
