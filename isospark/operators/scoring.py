@@ -29,22 +29,30 @@ MAX_BROADCAST_NODES = 4_000_000
 
 @dataclass
 class CompiledForest:
-    """One forest as flat arrays; node index -1 means "no node"."""
+    """One forest as flat arrays; node index -1 means "no node".
+
+    A row at an internal node goes left when its value of the split feature
+    is strictly below the split value; a missing or out-of-range feature or
+    a null split value is "not below", so the row goes right. A row sent to a
+    node that does not exist is lost for that tree and adds nothing to its
+    path total.
+    """
 
     num_trees: int
     width: int
     roots: np.ndarray
     node_id: np.ndarray
     feature: np.ndarray
+    usable: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
-    stop: np.ndarray
+    leaf: np.ndarray
     contribution: np.ndarray
     steps: int
 
     def walk(self, x: np.ndarray) -> np.ndarray:
-        """Leaf index reached by each row in each tree (rows x trees)."""
+        """Node index reached by each row in each tree (rows x trees); -1 when lost."""
         b = x.shape[0]
         idx = np.broadcast_to(self.roots, (b, self.num_trees)).copy()
         if self.node_id.size == 0 or b == 0:
@@ -52,18 +60,24 @@ class CompiledForest:
         rows = np.arange(b)[:, None]
         for _ in range(self.steps):
             safe = np.where(idx >= 0, idx, 0)
-            moving = (idx >= 0) & ~self.stop[safe]
+            moving = (idx >= 0) & ~self.leaf[safe]
             if not moving.any():
                 break
-            f = self.feature[safe]
-            go_left = x[rows, f] < self.threshold[safe]
+            values = x[rows, self.feature[safe]] if self.width else np.zeros(idx.shape)
+            go_left = self.usable[safe] & (values < self.threshold[safe])
             nxt = np.where(go_left, self.left[safe], self.right[safe])
             idx = np.where(moving, nxt, idx)
         return idx
 
     def path_lengths(self, idx: np.ndarray) -> np.ndarray:
-        """Path length of each (row, tree); 0 where a tree has no root."""
-        return np.where(idx >= 0, self.contribution[np.where(idx >= 0, idx, 0)], 0.0)
+        """Path length of each (row, tree); 0 where the walk ended off the tree."""
+        safe = np.where(idx >= 0, idx, 0)
+        done = (idx >= 0) & self.leaf[safe]
+        return np.where(done, self.contribution[safe], 0.0)
+
+    def reached_leaf(self, idx: np.ndarray) -> np.ndarray:
+        safe = np.where(idx >= 0, idx, 0)
+        return (idx >= 0) & self.leaf[safe]
 
 
 def compile_forest(tree_ids, node_ids, depths, is_leaf, features, values, sizes, num_trees: int, width: int):
@@ -79,38 +93,39 @@ def compile_forest(tree_ids, node_ids, depths, is_leaf, features, values, sizes,
     m = node_ids.size
     # Look children up by (tree, node id) through a sorted composite key.
     composite = tree_ids * (1 << 40) + node_ids
+
     def find(targets: np.ndarray) -> np.ndarray:
         keys = tree_ids * (1 << 40) + targets
         pos = np.searchsorted(composite, keys)
         pos_c = np.minimum(pos, max(m - 1, 0))
-        hit = (pos < m) & (composite[pos_c] == keys) if m else np.zeros_like(keys, dtype=bool)
+        hit = (pos < m) & (composite[pos_c] == keys)
         return np.where(hit, pos_c, -1).astype(np.int64)
 
     left = find(node_ids * 2) if m else np.zeros(0, np.int64)
     right = find(node_ids * 2 + 1) if m else np.zeros(0, np.int64)
-    feat = np.where(np.isnan(features), -1, features).astype(np.int64)
-    bad_split = (feat < 0) | (feat >= max(width, 1)) | np.isnan(values)
-    stop = is_leaf | (left < 0) | (right < 0) | bad_split
-    feat = np.where(stop, 0, feat)
+    feat_ok = ~np.isnan(features)
+    feat = np.where(feat_ok, features, -1).astype(np.int64)
+    usable = feat_ok & (feat >= 0) & (feat < width) & ~np.isnan(values)
+    feat = np.where(usable, feat, 0)
     roots = np.full(num_trees, -1, dtype=np.int64)
     if m:
-        root_rows = np.nonzero(node_ids == 1)[0]
-        for r in root_rows:
+        for r in np.nonzero(node_ids == 1)[0]:
             t = int(tree_ids[r])
             if 0 <= t < num_trees:
                 roots[t] = r
     contribution = depths + c_array(sizes)
-    steps = int(depths.max()) + 1 if m else 0
+    steps = int(np.max(np.floor(np.log2(np.maximum(node_ids, 1))))) + 1 if m else 0
     return CompiledForest(
         num_trees=num_trees,
         width=width,
         roots=roots,
         node_id=node_ids,
         feature=feat,
+        usable=usable,
         threshold=np.where(np.isnan(values), 0.0, values),
         left=left,
         right=right,
-        stop=stop,
+        leaf=is_leaf,
         contribution=contribution,
         steps=steps,
     )
@@ -203,7 +218,9 @@ def _tree_paths_udf(bc):
         for forest, pos, x in _batch_rows(keys, feats, forests):
             idx = forest.walk(x)
             paths = forest.path_lengths(idx)
-            leaf = np.where(idx >= 0, forest.node_id[np.where(idx >= 0, idx, 0)] if forest.node_id.size else -1, -1)
+            reached = forest.reached_leaf(idx)
+            ids = forest.node_id[np.where(idx >= 0, idx, 0)] if forest.node_id.size else np.zeros(idx.shape, np.int64)
+            leaf = np.where(reached, ids, -1)
             for j, p in enumerate(pos):
                 per_row[p] = (leaf[j], paths[j])
         lengths = np.zeros(n, dtype=np.int64)
@@ -339,9 +356,13 @@ def anomaly_score(avg_path: Column, c_psi: Column, num_trees: Column | None = No
 
 
 def _mean_path_by_joins(points, nodes, models, key, features, out) -> DataFrame:
-    """Level-by-level walk through joins, for forests too large to broadcast."""
+    """Level-by-level walk through joins, for forests too large to broadcast.
+
+    Every (row, tree) pair moves down one level per join with the node table,
+    following the same rules as the broadcast kernel, so the results agree.
+    """
     node_cols = nodes.select(
-        key,
+        F.col(key).cast("long").alias(key),
         "tree_id",
         "node_id",
         "is_leaf",
@@ -349,25 +370,33 @@ def _mean_path_by_joins(points, nodes, models, key, features, out) -> DataFrame:
         "split_value",
         (F.col("depth") + expected_path_length(F.col("size"))).alias("_contrib"),
     )
-    has_left = node_cols.select(key, "tree_id", (F.col("node_id") / 2).cast("long").alias("node_id")).where(
-        F.col("node_id") % 2 == 0
-    )
-    stepping = node_cols.join(
-        has_left.withColumn("_l", F.lit(True)).dropDuplicates([key, "tree_id", "node_id"]), [key, "tree_id", "node_id"], "left"
-    ).withColumn("_stop", F.col("is_leaf") | F.col("_l").isNull() | F.col("split_feature").isNull())
-    depth = nodes.agg(F.max("depth")).first()[0] or 0
+    levels = nodes.agg(F.max(F.floor(F.log2(F.col("node_id").cast("double"))))).first()[0]
+    levels = int(levels or 0) + 1
     rid = "_row"
     rows = points.withColumn(rid, F.monotonically_increasing_id())
-    pairs = rows.select(rid, key, features).join(models.select(key, "num_trees"), key).select(
-        rid, key, features, "num_trees", F.explode(F.sequence(F.lit(0), F.col("num_trees") - 1)).alias("tree_id")
-    ).where(F.col("num_trees") > 0).withColumn("node_id", F.lit(1).cast("long"))
-    for _ in range(depth + 1):
-        j = pairs.join(stepping, [key, "tree_id", "node_id"], "left")
-        go_left = F.get(F.col(features), F.col("split_feature")) < F.col("split_value")
-        nxt = F.when(F.col("_stop") | F.col("_stop").isNull(), F.col("node_id")).otherwise(
+    width_ok = F.size(features) == F.col("width")
+    finite = F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+    shapes = models.select(F.col(key).cast("long").alias(key), "num_trees", "width")
+    usable = rows.join(shapes, key).where(width_ok & finite)
+    roots = node_cols.where(F.col("node_id") == 1).select(key, "tree_id")
+    pairs = usable.select(rid, key, features, "num_trees").join(roots, key).where(
+        (F.col("tree_id") >= 0) & (F.col("tree_id") < F.col("num_trees"))
+    ).withColumn("node_id", F.lit(1).cast("long"))
+    for _ in range(levels):
+        j = pairs.join(node_cols, [key, "tree_id", "node_id"], "inner")
+        f = F.col("split_feature")
+        value = F.when((f >= 0) & (f < F.size(features)), F.get(F.col(features), f))
+        go_left = F.coalesce(value < F.col("split_value"), F.lit(False))
+        nxt = F.when(F.col("is_leaf"), F.col("node_id")).otherwise(
             F.when(go_left, F.col("node_id") * 2).otherwise(F.col("node_id") * 2 + 1)
         )
         pairs = j.select(rid, key, features, "num_trees", "tree_id", nxt.alias("node_id"))
-    final = pairs.join(node_cols.select(key, "tree_id", "node_id", "_contrib"), [key, "tree_id", "node_id"], "left")
-    means = final.groupBy(rid).agg((F.sum(F.coalesce("_contrib", F.lit(0.0))) / F.first("num_trees")).alias(out))
-    return rows.join(means, rid, "left").drop(rid)
+    final = pairs.join(node_cols.where(F.col("is_leaf")), [key, "tree_id", "node_id"], "inner")
+    sums = final.groupBy(rid).agg(F.sum("_contrib").alias("_total"))
+    scored = usable.select(rid, "num_trees").join(sums, rid, "left").select(
+        rid,
+        F.when(F.col("num_trees") > 0, F.coalesce(F.col("_total"), F.lit(0.0)) / F.col("num_trees"))
+        .otherwise(F.lit(0.0))
+        .alias(out),
+    )
+    return rows.join(scored, rid, "left").drop(rid)

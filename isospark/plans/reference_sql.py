@@ -252,7 +252,8 @@ walk(model_id, row_id, tree_id, node_id, features) AS (
   SELECT r.model_id, r.row_id, t.tree_id, 1::BIGINT, r.features FROM {rows} r JOIN roots t ON r.model_id = t.model_id
   UNION ALL
   SELECT w.model_id, w.row_id, w.tree_id,
-         CASE WHEN w.features[n.split_feature + 1] < n.split_value THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END,
+         CASE WHEN n.split_feature >= 0 AND n.split_feature < len(w.features)
+              AND w.features[n.split_feature + 1] < n.split_value THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END,
          w.features
   FROM walk w JOIN forest_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
   WHERE NOT n.is_leaf),
