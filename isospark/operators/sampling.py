@@ -27,8 +27,11 @@ RETRY_FACTOR = 16.0
 def _threshold(k: Column, n: Column, boost: Column) -> Column:
     """Draw threshold whose expected survivors are k plus a wide margin."""
     kd = k.cast("double")
-    want = (kd + F.lit(MARGIN_SIGMAS) * F.sqrt(kd) + F.lit(MARGIN_FLOOR)) * boost
-    return F.least(F.lit(1.0), want / n.cast("double"))
+    want = kd + F.lit(MARGIN_SIGMAS) * F.sqrt(kd) + F.lit(MARGIN_FLOOR)
+    # An infinite boost marks the redraw pass, which keeps every point.
+    return F.when(boost == F.lit(float("inf")), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), want * boost / n.cast("double"))
+    )
 
 
 def sample_draws(
