@@ -14,19 +14,33 @@ def subset_points(points: DataFrame, keys: DataFrame, key: str, positions: list[
     Every group in ``keys`` gets one row per entry of ``positions``. A position
     that is negative or past a group's last point fails the job, naming the
     group and the position.
+
+    The asked list (groups x positions) is a parameter table, so it is
+    broadcast and the points are only streamed past it; the matches are then
+    laid back onto the asked list, which keeps repeats and exposes misses.
     """
     wanted = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(int(p)).cast("long").alias("position"))
                        for i, p in enumerate(positions)]) if positions else F.array().cast(
         "array<struct<ordinal:int,position:bigint>>")
-    asked = keys.select(key, F.inline(wanted))
-    got = asked.join(points, (asked[key] == points[key]) & (asked["position"] == points["point_id"]), "left")
+    asked = keys.select(F.col(key).alias("_asked_key"), F.inline(wanted))
+    distinct_asked = asked.select("_asked_key", "position").distinct()
+    have = points.select(F.col(key).alias("_have_key"), F.col("point_id").alias("_have_id"), "features", "label")
+    found = have.join(
+        F.broadcast(distinct_asked),
+        (F.col("_have_key") == F.col("_asked_key")) & (F.col("_have_id") == F.col("position")),
+        "inner",
+    ).select(F.col("_asked_key").alias("_found_key"), F.col("position").alias("_found_pos"), "_have_id",
+             "features", "label")
+    got = asked.join(
+        found, (F.col("_asked_key") == F.col("_found_key")) & (F.col("position") == F.col("_found_pos")), "left"
+    )
     missing = F.raise_error(
-        F.concat(F.lit(f"position out of range for {key} "), asked[key].cast("string"), F.lit(": "),
-                 asked["position"].cast("string"))
+        F.concat(F.lit(f"position out of range for {key} "), F.col("_asked_key").cast("string"), F.lit(": "),
+                 F.col("position").cast("string"))
     )
-    checked = F.when(points["point_id"].isNull(), missing.cast("long")).otherwise(points["point_id"])
+    checked = F.when(F.col("_have_id").isNull(), missing.cast("long")).otherwise(F.col("_have_id"))
     return got.select(
-        asked[key].alias(key), F.col("ordinal").cast("int"), checked.alias("point_id"), "features", "label"
+        F.col("_asked_key").alias(key), F.col("ordinal").cast("int"), checked.alias("point_id"), "features", "label"
     )
 
 

@@ -15,8 +15,9 @@ def _frame(spark, vectors, labels=None, key=0):
     return spark.createDataFrame(rows, "k long, point_id long, features array<double>, label string")
 
 
-def _params(spark, rows):
-    return spark.createDataFrame(rows, "k long, num_trees int, sample_size int, seed long")
+def _params(spark, rows, seed=42):
+    """Forest parameters (key, trees, sample size), all fitted with ``seed``."""
+    return spark.createDataFrame([(*r, seed) for r in rows], "k long, num_trees int, sample_size int, seed long")
 
 
 def test_forest_parameters_and_node_invariants(spark):
