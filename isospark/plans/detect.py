@@ -38,6 +38,7 @@ def score_requests(d: RequestData, pending: DataFrame | None = None) -> DataFram
     params = valid.select("request_id", "num_trees", "sample_size", "seed")
     scored, _, rows = fit_and_score(points, params, "request_id")
     ranked = rank_by_score(scored, ["request_id"], "anomaly_score", "point_id", "rank", largest=largest_group(rows))
+    ranked = ranked.withColumn("rank", F.col("rank").cast("long"))
     ranked = ranked.join(F.broadcast(valid.select("request_id", "top_n")), "request_id")
     return ranked.withColumn("in_top", F.col("rank") <= F.col("top_n")).select(*RESULT_COLUMNS)
 
