@@ -2,12 +2,22 @@
 
 Every (group, draw, point) gets a keyed uniform draw; a draw's sample is the
 k points with the smallest draws, which is an exact uniform sample of
-min(k, n) points. To avoid sorting whole groups, each point is first kept
-only if its draw falls under a threshold chosen so the expected number of
-survivors is k plus a wide margin (eight standard deviations). Groups that
-still come up short, which essentially never happens, are redone with a
-larger threshold, so the result is exact. The survivors per (group, draw) are
-bounded by k plus the margin, and the final top-k runs on them alone.
+min(k, n) points, and the samples of different draws are independent.
+
+Hashing every point once per draw would cost n x draws hashes. Instead each
+point first draws only the minimum of its draws: with one uniform h, the
+minimum of T independent uniforms is m = 1 - (1 - h)^(1/T). Only points whose
+minimum falls under the largest draw threshold go further; for them a second
+uniform picks which draw holds the minimum and the others are drawn uniformly
+above it. That is exactly the joint law of T independent uniforms, at the cost
+of about one hash per point.
+
+The threshold is chosen so that the expected number of survivors per draw is
+k plus a wide margin (eight standard deviations). Draws that still come up
+short, which essentially never happens, are redone over all points of their
+group with the same draws, so the result is exact. The survivors per
+(group, draw) are bounded by k plus the margin, and the final top-k runs on
+them alone.
 """
 
 from __future__ import annotations
@@ -60,7 +70,7 @@ def sample_draws(
     spark = points.sparkSession
     parallel = max(spark.sparkContext.defaultParallelism, 1) * 2
     first = _candidates(points, params.withColumn("_boost", F.lit(1.0)), key, id_col, tag, _draw_ids(count_col),
-                        size_of, payload)
+                        size_of, payload, count_col)
     markers = params.select(
         key, F.explode(_draw_ids(count_col)).alias("draw_id"), *[c for c in params.columns if c != key]
     ).select(
@@ -79,7 +89,7 @@ def sample_draws(
     short = flagged.where((F.col("_got") < F.col("_k")) & F.col(id_col).isNull())
     redo = short.groupBy(key).agg(F.collect_list("draw_id").alias("_redo"))
     full = params.join(redo, key, "inner").withColumn("_boost", F.lit(float("inf")))
-    second = _candidates(points, full, key, id_col, tag, F.col("_redo"), size_of, payload)
+    second = _candidates(points, full, key, id_col, tag, F.col("_redo"), size_of, payload, count_col)
     top_second = second.withColumn("_rank", F.row_number().over(ordered)).where(F.col("_rank") <= F.col("_k"))
     cols = [key, "draw_id", id_col, *payload]
     return good.select(*cols).unionByName(top_second.select(*cols))
@@ -91,20 +101,40 @@ def _draw_ids(count_col: str) -> Column:
     )
 
 
-def _candidates(points, params, key, id_col, tag, ids: Column, size_of, payload) -> DataFrame:
-    joined = points.join(params, key, "inner")
+def _candidates(points, params, key, id_col, tag, ids: Column, size_of, payload, count_col: str) -> DataFrame:
+    """Per (point, draw) rows whose draw falls under that draw's threshold.
+
+    ``count_col`` is the group's total number of draws, which fixes the law
+    of the minimum; ``ids`` lists the draws to consider (all of them, or the
+    ones being redone).
+    """
+    prm = params.withColumn(
+        "_tau_max",
+        F.coalesce(F.array_max(F.transform(ids, lambda t: _threshold(size_of(t), F.col("n"), F.col("_boost")))),
+                   F.lit(-1.0)),
+    )
+    joined = points.join(F.broadcast(prm), key, "inner")
+    draws = F.col(count_col).cast("double")
+    # Minimum of the group's draws for this point, by the inverse of its law.
+    lowest = -F.expm1(F.log1p(-uniform(F.col("seed"), f"{tag}-min", F.col(key), F.col(id_col))) / draws)
+    holder = F.least(
+        F.floor(uniform(F.col("seed"), f"{tag}-argmin", F.col(key), F.col(id_col)) * draws),
+        draws - F.lit(1.0),
+    ).cast("int")
+    survivors = joined.withColumn("_m", lowest).where(F.col("_m") < F.col("_tau_max")).withColumn("_j", holder)
 
     def entry(t: Column) -> Column:
         k = size_of(t)
+        rest = F.col("_m") + (F.lit(1.0) - F.col("_m")) * uniform(F.col("seed"), tag, F.col(key), t, F.col(id_col))
         return F.struct(
             t.cast("int").alias("draw_id"),
-            uniform(F.col("seed"), tag, F.col(key), t, F.col(id_col)).alias("_u"),
+            F.when(t == F.col("_j"), F.col("_m")).otherwise(rest).alias("_u"),
             k.cast("long").alias("_k"),
             _threshold(k, F.col("n"), F.col("_boost")).alias("_tau"),
         )
 
     kept = F.filter(F.transform(ids, entry), lambda s: s["_u"] < s["_tau"])
-    return joined.select(key, id_col, *payload, F.inline(kept)).drop("_tau")
+    return survivors.select(key, id_col, *payload, F.inline(kept)).drop("_tau")
 
 
 def group_sizes(points: DataFrame, key: str) -> DataFrame:
