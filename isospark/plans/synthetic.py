@@ -18,6 +18,18 @@ from isospark.sources.tables import read_table
 
 DEFAULT_N = 10000
 DEFAULT_SEED = 42
+# Anomaly share the generators use when none is given.
+DEFAULT_RATIO = 0.05
+
+
+def _ratio(value) -> float:
+    """A registered anomaly ratio, or the generators' default when it is missing."""
+    return DEFAULT_RATIO if value is None else float(value)
+
+
+def _usable_width(generator: str, d: int) -> bool:
+    """Whether a generator can make rows of ``d`` features (mixed needs two)."""
+    return d >= (2 if generator == "mixed" else 1)
 
 
 def _file_spec(spark: SparkSession, data_dir: str, generator: str, file_id: int | None, n: int, seed: int):
@@ -32,7 +44,7 @@ def _file_spec(spark: SparkSession, data_dir: str, generator: str, file_id: int
         raise ValueError(f"unknown file {file_id}")
     if row["generator"] != generator:
         raise ValueError(f"file {file_id} is a {row['generator']} file, not {generator}")
-    return spec_frame(spark, [(file_id, generator, n, int(row["n_columns"]) - 1, float(row["anomaly_ratio"]), seed)])
+    return spec_frame(spark, [(file_id, generator, n, int(row["n_columns"]) - 1, _ratio(row["anomaly_ratio"]), seed)])
 
 
 def generate_gaussian(spark: SparkSession, data_dir: str, file_id: int | None = None, n: int = DEFAULT_N,
@@ -61,8 +73,9 @@ def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DE
     """A fresh data set per registered synthetic file, written as CSV folders.
 
     n is the file's count of distinct lines, d its field count minus one and
-    the ratio its registered anomaly ratio. Prints each file's anomaly count
-    and share.
+    the ratio its registered anomaly ratio (the generators' default 0.05 when
+    the registry has none). Files too narrow for their generator are reported
+    and skipped. Prints each file's anomaly count and share.
     """
     files = read_table(spark, data_dir, "source_files").where(F.col("generator").isin("gaussian", "clusters", "mixed"))
     lines = RequestData(spark, data_dir).lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
@@ -70,9 +83,13 @@ def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DE
         "file_id", "generator", F.coalesce("n", F.lit(0)).alias("n"), (F.col("n_columns") - 1).alias("d"),
         "anomaly_ratio",
     ).collect()
+    say = (lambda *_: None) if quiet else print
+    for r in specs_rows:
+        if not _usable_width(r["generator"], int(r["d"])):
+            say(f"file {r['file_id']}: {r['d']} features is too few for the {r['generator']} generator; skipped")
     specs = spec_frame(
-        spark, [(r["file_id"], r["generator"], int(r["n"]), int(r["d"]), float(r["anomaly_ratio"]), seed)
-                for r in specs_rows], "file_id"
+        spark, [(r["file_id"], r["generator"], int(r["n"]), int(r["d"]), _ratio(r["anomaly_ratio"]), seed)
+                for r in specs_rows if _usable_width(r["generator"], int(r["d"]))], "file_id"
     )
     data = generate(specs, "file_id").select("file_id", "row_id", "features", "label")
     from isospark.operators.indexing import materialize
