@@ -22,9 +22,14 @@ _INF = float("inf")
 
 
 def cell_value(cell: Column) -> Column:
-    """The finite double a cell holds, or null when it is not a strict number."""
+    """The finite double a cell holds, or null when it is not a strict number.
+
+    The parsed value leads the condition so generated code computes it once
+    and reuses it for the result; ``abs`` of NaN is not below infinity, so the
+    one comparison rejects NaN and both infinities.
+    """
     parsed = cell.try_cast("double")
-    ok = cell.rlike(_ANCHORED) & ~F.isnan(parsed) & (F.abs(parsed) < F.lit(_INF))
+    ok = (F.abs(parsed) < F.lit(_INF)) & cell.rlike(_ANCHORED)
     return F.when(ok, parsed).otherwise(F.lit(None).cast("double"))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,14 @@ def dense_index(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*[F.col(k) for k in keys], *[F.col(o) if isinstance(o, str) else o for o in order]]
-    ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    # The range partitioner samples its input before shuffling it; keeping the
+    # input in executor storage lets both passes share one computation. Lost
+    # blocks are simply recomputed, and the written table below cuts lineage.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = source.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     tagged = materialize(tagged, "index")
+    source.unpersist()
     counts = tagged.groupBy("_part", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

@@ -56,6 +56,10 @@ def load_points(lines: DataFrame, requests: DataFrame, source_files: DataFrame)
     valid = valid_requests(requests, source_files)
     rl = request_lines(lines, valid, ["request_id", "feature_pos", "label_pos", "n_columns"])
     rl = attach_label(assemble_features(rl))
+    # The partition-id column is nondeterministic, so the optimizer keeps the
+    # validity filter above this projection and every cell is parsed once
+    # instead of once for the filter and again for the output.
+    rl = rl.withColumn("_task", F.spark_partition_id())
     ok = (F.size("cells") == F.col("n_columns")) & features_complete()
     kept = rl.where(ok).select("request_id", "row_id", "line_no", "features", "label")
     return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id").select(

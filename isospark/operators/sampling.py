@@ -122,19 +122,15 @@ def _candidates(points, params, key, id_col, tag, ids: Column, size_of, payload,
         draws - F.lit(1.0),
     ).cast("int")
     survivors = joined.withColumn("_m", lowest).where(F.col("_m") < F.col("_tau_max")).withColumn("_j", holder)
-
-    def entry(t: Column) -> Column:
-        k = size_of(t)
-        rest = F.col("_m") + (F.lit(1.0) - F.col("_m")) * uniform(F.col("seed"), tag, F.col(key), t, F.col(id_col))
-        return F.struct(
-            t.cast("int").alias("draw_id"),
-            F.when(t == F.col("_j"), F.col("_m")).otherwise(rest).alias("_u"),
-            k.cast("long").alias("_k"),
-            _threshold(k, F.col("n"), F.col("_boost")).alias("_tau"),
-        )
-
-    kept = F.filter(F.transform(ids, entry), lambda s: s["_u"] < s["_tau"])
-    return survivors.select(key, id_col, *payload, F.inline(kept)).drop("_tau")
+    # One row per surviving point and draw, built with explode and plain
+    # column expressions so the whole step stays in generated code.
+    per_draw = survivors.select("*", F.explode(ids).alias("_t"))
+    t = F.col("_t")
+    k = size_of(t)
+    rest = F.col("_m") + (F.lit(1.0) - F.col("_m")) * uniform(F.col("seed"), tag, F.col(key), t, F.col(id_col))
+    u = F.when(t == F.col("_j"), F.col("_m")).otherwise(rest)
+    kept = per_draw.where(u < _threshold(k, F.col("n"), F.col("_boost")))
+    return kept.select(key, id_col, *payload, t.cast("int").alias("draw_id"), u.alias("_u"), k.cast("long").alias("_k"))
 
 
 def group_sizes(points: DataFrame, key: str) -> DataFrame:
