@@ -84,10 +84,12 @@ def fit_forests(
     fparams = forest_params(points, params, key, features)
     # One small row per forest; planning the rest against the collected rows
     # keeps the per-key counts from being recomputed in every branch.
-    local = local_frame(spark, fparams.collect(), fparams.schema)
+    rows = fparams.collect()
+    local = local_frame(spark, rows, fparams.schema)
     samples = sample_trees(points.select(key, id_col, features), local, key, id_col, features, variable)
     grow_in = samples.join(F.broadcast(local.select(key, "seed", "depth_limit")), key, "inner")
-    nodes = build_trees(grow_in, key, features)
+    total_trees = sum(max(int(r["num_trees"] or 0), 0) for r in rows if int(r["n"] or 0) > 0)
+    nodes = build_trees(grow_in, key, features, trees=total_trees)
     return nodes, local
 
 
