@@ -20,6 +20,9 @@ DEFAULT_N = 10000
 DEFAULT_SEED = 42
 # Anomaly share the generators use when none is given.
 DEFAULT_RATIO = 0.05
+# Forest used to check generated data: the detector's default trees and sample size.
+QUALITY_TREES = 100
+QUALITY_SAMPLE = 256
 
 
 def _ratio(value) -> float:
@@ -68,14 +71,13 @@ def generate_mixed(spark: SparkSession, data_dir: str, file_id: int | None = Non
     return out.select("row_id", "features", "label", "kind")
 
 
-def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
-                              output_root: str | None = None, quiet: bool = False) -> DataFrame:
-    """A fresh data set per registered synthetic file, written as CSV folders.
+def registered_specs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, quiet: bool = False) -> DataFrame:
+    """Generator specs of the registered synthetic files, one row per file.
 
     n is the file's count of distinct lines, d its field count minus one and
     the ratio its registered anomaly ratio (the generators' default 0.05 when
     the registry has none). Files too narrow for their generator are reported
-    and skipped. Prints each file's anomaly count and share.
+    and skipped. Only the small per-file table of counts reaches the driver.
     """
     files = read_table(spark, data_dir, "source_files").where(F.col("generator").isin("gaussian", "clusters", "mixed"))
     lines = RequestData(spark, data_dir).lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
@@ -87,10 +89,21 @@ def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DE
     for r in specs_rows:
         if not _usable_width(r["generator"], int(r["d"])):
             say(f"file {r['file_id']}: {r['d']} features is too few for the {r['generator']} generator; skipped")
-    specs = spec_frame(
+    return spec_frame(
         spark, [(r["file_id"], r["generator"], int(r["n"]), int(r["d"]), _ratio(r["anomaly_ratio"]), seed)
                 for r in specs_rows if _usable_width(r["generator"], int(r["d"]))], "file_id"
     )
+
+
+def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                              output_root: str | None = None, quiet: bool = False) -> DataFrame:
+    """A fresh data set per registered synthetic file, written as CSV folders.
+
+    Each data set has the generator, width, anomaly ratio and line count of
+    its file (see ``registered_specs``). Prints each file's anomaly count and
+    share.
+    """
+    specs = registered_specs(spark, data_dir, seed, quiet)
     data = generate(specs, "file_id").select("file_id", "row_id", "features", "label")
     from isospark.operators.indexing import materialize
 
@@ -106,6 +119,54 @@ def generate_registered_files(spark: SparkSession, data_dir: str, seed: int = DE
     return data
 
 
+def detection_quality(points: DataFrame, params: DataFrame, key: str) -> DataFrame:
+    """Fit a forest per group of labelled points, score them, and measure it.
+
+    ``points`` has key, point_id, features and a label of 'anomaly' or
+    'normal'; ``params`` has key, num_trees, sample_size and seed. Per group:
+    point count, anomaly count m, true positives among the m highest scores
+    (ties by point_id), recall at m (which equals precision at m), and the
+    mean score of anomalies and of normal points.
+    """
+    from isospark.operators.detection import fit_and_score, largest_group
+    from isospark.operators.ranking import rank_by_score
+
+    scored, _, rows = fit_and_score(points, params, key)
+    ranked = rank_by_score(scored, [key], "anomaly_score", "point_id", "rank", largest=largest_group(rows))
+    is_anom = (F.col("label") == "anomaly").cast("long")
+    counts = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(is_anom).alias("anomalies"))
+    flagged = ranked.join(F.broadcast(counts.select(key, "anomalies")), key)
+    return flagged.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("anomalies").alias("anomalies"),
+        F.sum(F.when(F.col("rank") <= F.col("anomalies"), is_anom).otherwise(0)).alias("true_positives"),
+        F.avg(F.when(is_anom == 1, F.col("anomaly_score"))).alias("mean_score_anomaly"),
+        F.avg(F.when(is_anom == 0, F.col("anomaly_score"))).alias("mean_score_normal"),
+    ).withColumn("recall", F.try_divide(F.col("true_positives").cast("double"), F.col("anomalies").cast("double")))
+
+
+def generated_detection_quality(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generate each registered synthetic file's data set again and detect on it.
+
+    The generators and the detector checked together: per file, a fresh data
+    set of its generator, width, ratio and line count, one forest of 100 trees
+    of 256 rows fitted on it, and recall at the file's anomaly count.
+    """
+    specs = registered_specs(spark, data_dir, seed, quiet=True)
+    data = generate(specs, "file_id").select(
+        "file_id", F.col("row_id").alias("point_id"), "features", "label"
+    )
+    params = specs.select(
+        "file_id", F.lit(QUALITY_TREES).alias("num_trees"), F.lit(QUALITY_SAMPLE).alias("sample_size"),
+        F.lit(seed).cast("long").alias("seed"),
+    )
+    quality = detection_quality(data, params, "file_id")
+    return quality.join(F.broadcast(specs.select("file_id", "generator")), "file_id").select(
+        F.col("file_id").cast("long"), "generator", F.col("n").cast("long"), F.col("anomalies").cast("long"),
+        F.col("true_positives").cast("long"), "recall", "mean_score_anomaly", "mean_score_normal",
+    )
+
+
 def generated_csv_roundtrip(spark: SparkSession, data_dir: str, file_id: int | None = None, n: int = DEFAULT_N,
                             seed: int = DEFAULT_SEED) -> DataFrame:
     """Gaussian data written as six-decimal CSV and read back strictly."""
