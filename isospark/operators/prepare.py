@@ -47,46 +47,69 @@ def drop_invalid_rows(df: DataFrame, features: str = "features") -> DataFrame:
     return df.where(features_complete(features))
 
 
-def load_points(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Numbered feature points of every valid request.
+ASSESSED_COLUMNS = ["request_id", "file_id", "row_id", "line_no", "features", "label", "reason", "bad_pos",
+                    "bad_value"]
 
-    Columns: request_id, point_id, row_id, line_no, features, label.
-    ``point_id`` is 0..n-1 in line order among the request's valid lines.
+
+def assess_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Every line of every request's file with the load's verdict, in one pass.
+
+    Columns: request_id, file_id, row_id, line_no, features, label, and the
+    first reason the load rejects the line (null when it is kept):
+    'field_count' when the line's cell count differs from the file's
+    n_columns, else 'not_numeric' with bad_pos the first chosen position whose
+    cell is missing or not a number and bad_value that cell's text. Requests
+    on unknown files have no lines. Loading and quarantine both read this one
+    assessment, so each cell is parsed once per request.
     """
-    valid = valid_requests(requests, source_files)
-    rl = request_lines(lines, valid, ["request_id", "feature_pos", "label_pos", "n_columns"])
+    files = source_files.select("file_id", "n_columns")
+    reqs = requests.join(files, "file_id", "inner")
+    rl = request_lines(lines, reqs, ["request_id", "feature_pos", "label_pos", "n_columns"])
     rl = attach_label(assemble_features(rl))
     # The partition-id column is nondeterministic, so the optimizer keeps the
-    # validity filter above this projection and every cell is parsed once
-    # instead of once for the filter and again for the output.
+    # filters on the verdict above this projection and every cell is parsed
+    # once instead of once per filter and again for the output.
     rl = rl.withColumn("_task", F.spark_partition_id())
-    ok = (F.size("cells") == F.col("n_columns")) & features_complete()
-    kept = rl.where(ok).select("request_id", "row_id", "line_no", "features", "label")
-    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id").select(
-        "request_id", "point_id", "row_id", "line_no", "features", "label"
+    field_bad = F.size("cells") != F.col("n_columns")
+    first_bad = F.array_position(F.transform("features", lambda x: x.isNull()), True)
+    bad_pos = F.when(~field_bad & (first_bad > 0), F.element_at("feature_pos", first_bad.cast("int")))
+    reason = F.when(field_bad, F.lit("field_count")).when(first_bad > 0, F.lit("not_numeric"))
+    return rl.select(
+        "request_id", "file_id", "row_id", "line_no", "features", "label",
+        reason.alias("reason"),
+        bad_pos.cast("int").alias("bad_pos"),
+        array_cell(F.col("cells"), bad_pos).alias("bad_value"),
     )
 
 
-def quarantine_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
-    """Lines a request's load rejects, with the first reason.
+def points_from(assessed: DataFrame, valid_ids: DataFrame) -> DataFrame:
+    """Numbered feature points of the valid requests from an assessment.
 
-    reason is 'field_count' when the line's cell count differs from the file's
-    n_columns, else 'not_numeric' with bad_pos the first chosen position whose
-    cell is missing or not a number and bad_value that cell's text.
+    Columns: request_id, point_id, row_id, line_no, features, label.
+    ``point_id`` is 0..n-1 in line order among the request's kept lines.
+    ``valid_ids`` (request_id) is small and broadcast.
     """
-    files = source_files.select("file_id", "n_columns")
-    reqs = requests.join(files, "file_id", "inner")
-    rl = assemble_features(request_lines(lines, reqs, ["request_id", "feature_pos", "n_columns"]))
-    field_bad = F.size("cells") != F.col("n_columns")
-    first_bad = F.array_position(F.transform("features", lambda x: x.isNull()), True)
-    bad_pos = F.when(first_bad > 0, F.element_at("feature_pos", first_bad.cast("int")))
-    rejected = rl.where(field_bad | ~features_complete())
-    return rejected.select(
-        "request_id",
-        "row_id",
-        "file_id",
-        "line_no",
-        F.when(field_bad, F.lit("field_count")).otherwise(F.lit("not_numeric")).alias("reason"),
-        F.when(~field_bad, bad_pos).cast("int").alias("bad_pos"),
-        F.when(~field_bad, array_cell(F.col("cells"), bad_pos)).alias("bad_value"),
+    kept = assessed.where(F.col("reason").isNull()).join(F.broadcast(valid_ids.select("request_id")), "request_id",
+                                                         "left_semi")
+    kept = kept.select("request_id", "row_id", "line_no", "features", "label")
+    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id").select(
+        "request_id", "point_id", "row_id", "line_no", "features", "label"
+    )
+
+
+def quarantine_from(assessed: DataFrame) -> DataFrame:
+    """The rejected lines of an assessment, with their first reason."""
+    return assessed.where(F.col("reason").isNotNull()).select(
+        "request_id", "row_id", "file_id", "line_no", "reason", "bad_pos", "bad_value"
     )
+
+
+def load_points(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Numbered feature points of every valid request (see ``points_from``)."""
+    valid = valid_requests(requests, source_files)
+    return points_from(assess_lines(lines, valid, source_files), valid.select("request_id"))
+
+
+def quarantine_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Lines a request's load rejects, with the first reason (see ``assess_lines``)."""
+    return quarantine_from(assess_lines(lines, requests, source_files))

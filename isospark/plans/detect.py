@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.functions.labels import is_anomaly_label
-from isospark.operators import prepare
 from isospark.operators.detection import fit_and_score, largest_group
 from isospark.operators.indexing import materialize
 from isospark.operators.ranking import rank_by_score
@@ -69,13 +68,14 @@ def detect_job(spark: SparkSession, data_dir: str, output_root: str, quiet: bool
         say(f"request {rid} already finished; skipped")
     run = uuid.uuid4().hex[:12]
     stage = f"{root}/_staging/{run}"
-    prepare.quarantine_lines(d.lines, d.requests, d.files).write.parquet(f"{root}/_quarantine/{run}")
+    d.quarantine.write.parquet(f"{root}/_quarantine/{run}")
     if not pending_ids:
         return spark.read.parquet(f"{root}/_quarantine/{run}").limit(0).select(
             *[F.lit(None).alias(c) for c in RESULT_COLUMNS]
         )
     pending = d.valid.select("request_id").where(F.col("request_id").isin(pending_ids))
     result = materialize(score_requests(d, pending), "detect")
+    d.release()
     line = F.concat_ws(
         ",",
         F.col("point_id").cast("string"),

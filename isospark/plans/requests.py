@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +57,29 @@ class RequestData:
     def valid(self) -> DataFrame:
         return valid_requests(self.requests, self.files)
 
+    @cached_property
+    def assessed(self) -> DataFrame:
+        """Every request's lines with the load's verdict, kept for reuse.
+
+        The load and the quarantine both read it, so the replay removal and
+        the cell parsing run once. Lost blocks are recomputed from lineage.
+        """
+        return prepare.assess_lines(self.lines, self.requests, self.files).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def points(self) -> DataFrame:
         """Numbered points of every valid request, written once and reused."""
-        return prepare.load_points(self.lines, self.requests, self.files)
+        return prepare.points_from(self.assessed, self.valid.select("request_id"))
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Every request's rejected lines with the first reason."""
+        return prepare.quarantine_from(self.assessed)
+
+    def release(self) -> None:
+        """Drop the kept assessment from executor storage."""
+        if "assessed" in self.__dict__:
+            self.assessed.unpersist()
 
     def forest_inputs(self) -> DataFrame:
         return self.valid.select("request_id", "num_trees", "sample_size", "seed")
@@ -126,7 +146,7 @@ def resolve_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's rejected lines with the first reason."""
     d = RequestData(spark, data_dir)
-    return prepare.quarantine_lines(d.lines, d.requests, d.files)
+    return d.quarantine
 
 
 def load_request_points(spark: SparkSession, data_dir: str) -> DataFrame:
