@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from isospark.functions.numbers import array_cell, cell_value
 from isospark.operators.indexing import dense_index
 from isospark.operators.requests import valid_requests
+from isospark.runtime import broadcast_small
 
 
 def request_lines(lines: DataFrame, requests: DataFrame, request_cols: list[str]) -> DataFrame:
     """Pair every line with every request on its file.
 
-    The request side is tiny next to the lines; adaptive execution broadcasts
-    it once its measured size is under the broadcast threshold.
+    The request side is a parameter table, broadcast after a size check, so
+    the lines are never shuffled on their (skewed) file key.
     """
-    return lines.join(requests.select("file_id", *request_cols), "file_id", "inner")
+    return lines.join(broadcast_small(requests.select("file_id", *request_cols)), "file_id", "inner")
 
 
 def assemble_features(df: DataFrame, positions: str = "feature_pos", out: str = "features") -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isospark.functions.draws import uniform
+from isospark.runtime import broadcast_small
 
 MARGIN_SIGMAS = 8.0
 MARGIN_FLOOR = 16.0
@@ -157,7 +158,7 @@ def shuffle_positions(points: DataFrame, seeds: DataFrame, key: str, id_col: str
     """Seeded random permutation of each group: adds ``new_position`` 0..n-1."""
     from isospark.operators.indexing import dense_index
 
-    keyed = points.join(seeds.select(key, "seed"), key, "inner").withColumn(
+    keyed = points.join(broadcast_small(seeds.select(key, "seed")), key, "inner").withColumn(
         "_u", uniform(F.col("seed"), "shuffle", F.col(key), F.col(id_col))
     )
     out = dense_index(keyed, [key], ["_u", id_col], "new_position")

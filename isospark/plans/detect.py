@@ -21,7 +21,7 @@ from isospark.operators.indexing import materialize
 from isospark.operators.ranking import rank_by_score
 from isospark.operators.requests import request_failures
 from isospark.plans.requests import RequestData
-from isospark.runtime import job_output_root
+from isospark.runtime import broadcast_small, job_output_root
 from isospark.runtime import path_exists as _exists
 from isospark.runtime import rename_path as _rename
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
@@ -33,7 +33,7 @@ RESULT_COLUMNS = ["request_id", "point_id", "label", "avg_path_length", "anomaly
 def score_requests(d: RequestData, pending: DataFrame | None = None) -> DataFrame:
     """Scored and ranked points of the valid requests (all, or ``pending`` ids)."""
     valid = d.valid if pending is None else d.valid.join(pending, "request_id", "left_semi")
-    points = d.points if pending is None else d.points.join(pending, "request_id", "left_semi")
+    points = d.points if pending is None else d.points.join(broadcast_small(pending), "request_id", "left_semi")
     params = valid.select("request_id", "num_trees", "sample_size", "seed")
     scored, _, rows = fit_and_score(points, params, "request_id")
     ranked = rank_by_score(scored, ["request_id"], "anomaly_score", "point_id", "rank", largest=largest_group(rows))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from isospark.functions.labels import is_anomaly_label
 from isospark.functions.numbers import array_cell
+from isospark.runtime import broadcast_small
 from isospark.sources.lines import LINE_COLUMNS, dedupe_lines
 from isospark.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def _label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines of labelled files with their label cell ('' when missing)."""
     files = read_table(spark, data_dir, "source_files").where(F.col("label_pos").isNotNull())
     lines = dedupe_lines(read_table(spark, data_dir, "file_rows"), ("row_id", "file_id", "cells"))
-    joined = lines.join(files.select("file_id", "label_pos"), "file_id", "inner")
+    joined = lines.join(broadcast_small(files.select("file_id", "label_pos")), "file_id", "inner")
     return joined.withColumn("label", F.coalesce(array_cell(F.col("cells"), F.col("label_pos")), F.lit("")))
 
 
@@ -39,12 +40,16 @@ def field_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     first = per_line.groupBy("file_id").agg(
         F.min_by("cnt", F.struct("line_no", "row_id")).alias("first_count")
     )
-    joined = per_line.join(first, "file_id")
+    # Lines per (file, field count) first: both aggregates combine on the map
+    # side, so a file holding most lines never lands in one task, and only
+    # these small tables are joined.
+    per_count = per_line.groupBy("file_id", "cnt").agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_count.join(first, "file_id")
     stats = joined.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum((F.col("cnt") != F.col("first_count")).cast("long")).alias("mismatched"),
-        F.sum((F.col("cnt") < F.col("first_count")).cast("long")).alias("short_lines"),
-        F.sum((F.col("cnt") > F.col("first_count")).cast("long")).alias("long_lines"),
+        F.sum("_n").alias("lines"),
+        F.sum(F.when(F.col("cnt") != F.col("first_count"), F.col("_n")).otherwise(0)).alias("mismatched"),
+        F.sum(F.when(F.col("cnt") < F.col("first_count"), F.col("_n")).otherwise(0)).alias("short_lines"),
+        F.sum(F.when(F.col("cnt") > F.col("first_count"), F.col("_n")).otherwise(0)).alias("long_lines"),
     )
     out = files.select("file_id", "n_columns").join(first, "file_id", "left").join(stats, "file_id", "left")
     lines_c = F.coalesce("lines", F.lit(0)).cast("long")

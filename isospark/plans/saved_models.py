@@ -23,7 +23,7 @@ from isospark.operators.indexing import dense_index
 from isospark.operators.integrity import tree_integrity
 from isospark.operators.ranking import rank_by_score, top_n
 from isospark.operators.scoring import anomaly_score, mean_path_lengths, tree_path_lengths
-from isospark.runtime import job_output_root
+from isospark.runtime import broadcast_small, job_output_root
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
 from isospark.sources.lines import dedupe_lines
 from isospark.sources.tables import read_table
@@ -193,7 +193,7 @@ def score_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics_at(d: ModelData, cutoffs: tuple[int, ...]) -> DataFrame:
-    sc = d.scored.join(d.labelled_models, "model_id", "left_semi").withColumn(
+    sc = d.scored.join(broadcast_small(d.labelled_models), "model_id", "left_semi").withColumn(
         "_anom", is_anomaly_label(F.col("label")).cast("long")
     )
     biggest = max(cutoffs)
@@ -236,7 +236,7 @@ def precision_recall_at_cutoffs(
 def score_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score of exactly-'normal' points against all others, per labelled model."""
     d = ModelData(spark, data_dir)
-    sc = d.scored.join(d.labelled_models, "model_id", "left_semi")
+    sc = d.scored.join(broadcast_small(d.labelled_models), "model_id", "left_semi")
     return sc.groupBy("model_id", label_class(F.col("label")).alias("label_class")).agg(
         F.count(F.lit(1)).alias("points"), F.avg("anomaly_score").alias("mean_score")
     )
@@ -285,9 +285,8 @@ def score_saved_model_job(spark: SparkSession, data_dir: str, output_root: str |
     faults = tree_integrity(d.models, d.nodes).where(~F.col("ok")).select("model_id", "tree_id").collect()
     for row in faults:
         print(f"model {row['model_id']}: tree {row['tree_id']} failed the integrity check")
-    total = d.lines.join(d.models.select("model_id", "file_id"), "file_id").groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    per_file = d.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    total = per_file.join(d.models.select("model_id", "file_id"), "file_id").select("model_id", "lines")
     kept = d.model_lines.groupBy("model_id").agg(F.count(F.lit(1)).alias("valid"))
     for r in total.join(kept, "model_id", "left").collect():
         print(f"model {r['model_id']}: {r['lines'] - (r['valid'] or 0)} of {r['lines']} lines rejected")

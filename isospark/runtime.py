@@ -85,6 +85,26 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+# Most rows of a parameter table (requests, files, models) broadcast to every
+# executor; a few hundred bytes each, so the broadcast stays well under 1 GB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast once a bounded count proves it small.
+
+    Joining a large table on a skewed key (one file may hold a third of all
+    lines) must not hash-partition the large side. Parameter tables are
+    counted with ``limit(max_rows + 1)``, which stops early, and broadcast
+    when within the bound; a larger table is left to the planner, whose
+    adaptive skew handling splits hot partitions of a shuffled join.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def local_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     """A small DataFrame of literal rows, planned as a JVM-side local relation.
 

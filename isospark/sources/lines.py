@@ -11,9 +11,11 @@ LINE_COLUMNS = ("row_id", "file_id", "line_no", "cells", "observed_at", "receive
 def dedupe_lines(file_rows: DataFrame, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """One row per delivery key ``row_id``.
 
-    Rows sharing a ``row_id`` are identical copies, so any one serves. Only the
-    requested columns travel through the shuffle; Spark combines copies on the
-    map side before exchanging them. Running it on its own output is a no-op.
+    Rows sharing a ``row_id`` are identical copies, so removing repeated rows
+    keeps exactly one per key. As a plain ``distinct`` it runs as a hash
+    aggregate that combines copies on the map side (a large group of copies
+    shrinks to one row per task before the shuffle), and only the requested
+    columns travel. Running it on its own output is a no-op.
     """
     cols = list(dict.fromkeys(["row_id", *columns]))
-    return file_rows.select(*cols).dropDuplicates(["row_id"])
+    return file_rows.select(*cols).distinct()
