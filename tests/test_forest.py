@@ -1,4 +1,4 @@
-"""Fitting and scoring: reference fixtures, invariants and detection quality."""
+"""Fitting and scoring: known-value fixtures, invariants and detection quality."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The tree grower: reference fixtures and structural properties."""
+"""The tree grower: known-value fixtures and structural properties."""
 
 from __future__ import annotations
 
