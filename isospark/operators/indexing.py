@@ -37,11 +37,14 @@ def dense_index(
     order: list[Column | str],
     name: str,
     num_partitions: int | None = None,
+    keep_input: bool = True,
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row within its ``keys`` group.
 
     ``order`` must be a total order inside each group (add a unique column to
     break ties), so the positions are the same for any input partitioning.
+    ``keep_input=False`` skips keeping the input in executor storage, for
+    inputs that are already cheap to read twice (a persisted or written table).
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,11 +52,12 @@ def dense_index(
     # The range partitioner samples its input before shuffling it; keeping the
     # input in executor storage lets both passes share one computation. Lost
     # blocks are simply recomputed, and the written table below cuts lineage.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if keep_input else df
     ranged = source.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     tagged = materialize(tagged, "index")
-    source.unpersist()
+    if keep_input:
+        source.unpersist()
     counts = tagged.groupBy("_part", *keys).agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0))).drop("_cnt")

@@ -83,17 +83,20 @@ def assess_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame)
     )
 
 
-def points_from(assessed: DataFrame, valid_ids: DataFrame) -> DataFrame:
+def points_from(assessed: DataFrame, valid_ids: DataFrame, assessed_is_kept: bool = False) -> DataFrame:
     """Numbered feature points of the valid requests from an assessment.
 
     Columns: request_id, point_id, row_id, line_no, features, label.
     ``point_id`` is 0..n-1 in line order among the request's kept lines.
-    ``valid_ids`` (request_id) is small and broadcast.
+    ``valid_ids`` (request_id) is small and broadcast. ``assessed_is_kept``
+    says the assessment is already persisted, so numbering reads it twice
+    instead of keeping a second copy.
     """
     kept = assessed.where(F.col("reason").isNull()).join(F.broadcast(valid_ids.select("request_id")), "request_id",
                                                          "left_semi")
     kept = kept.select("request_id", "row_id", "line_no", "features", "label")
-    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id").select(
+    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id",
+                       keep_input=not assessed_is_kept).select(
         "request_id", "point_id", "row_id", "line_no", "features", "label"
     )
 

@@ -69,7 +69,7 @@ class RequestData:
     @cached_property
     def points(self) -> DataFrame:
         """Numbered points of every valid request, written once and reused."""
-        return prepare.points_from(self.assessed, self.valid.select("request_id"))
+        return prepare.points_from(self.assessed, self.valid.select("request_id"), assessed_is_kept=True)
 
     @cached_property
     def quarantine(self) -> DataFrame:
