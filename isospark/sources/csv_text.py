@@ -27,11 +27,13 @@ def write_ordered_folders(lines: DataFrame, folder_key: str, headers: DataFrame,
     """Write ``lines`` (folder_key, position, line) as one text folder per key.
 
     ``headers`` (folder_key, line) gives each folder's header, written first.
-    Existing output under ``root`` is replaced.
+    The folder of every key written here replaces an earlier one of the same
+    key; nothing else under ``root`` is touched.
     """
     head = headers.select(folder_key, F.lit(0).cast("long").alias("position"), "line")
     body = lines.select(folder_key, F.col("position").cast("long"), "line")
     allrows = head.unionByName(body)
     parts = max(lines.sparkSession.sparkContext.defaultParallelism, 1)
     ordered = allrows.repartitionByRange(parts, folder_key, "position").sortWithinPartitions(folder_key, "position")
-    ordered.select(folder_key, "line").write.mode("overwrite").partitionBy(folder_key).text(root)
+    writer = ordered.select(folder_key, "line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(folder_key).text(root)
