@@ -91,15 +91,23 @@ def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
 # Point ingestion ----------------------------------------------------------------
 
 def start_ingest_points(spark: SparkSession, source: str, requests: DataFrame, files: DataFrame, out: str,
-                        checkpoint: str, available_now: bool = True):
+                        checkpoint: str, available_now: bool = True, replay_bound: str | None = None):
     """Append each valid request's valid lines as feature points; quarantine the rest.
 
-    Replayed deliveries are dropped however late they come. Points go to
-    ``out``/points and rejected lines to ``out``/quarantine, both written per
-    micro-batch so restarts neither lose nor double rows.
+    Replayed deliveries are dropped however late they come, which keeps every
+    delivered row_id in the query's state. When replays are known to arrive
+    within ``replay_bound`` (for example ``"7 days"``) of the first delivery,
+    passing it keeps the state bounded: keys older than the bound behind the
+    latest arrival are forgotten. Points go to ``out``/points and rejected
+    lines to ``out``/quarantine, both written per micro-batch so restarts
+    neither lose nor double rows.
     """
     valid = valid_requests(requests, files).select("request_id", "file_id", "feature_pos", "label_pos", "n_columns")
-    lines = line_stream(spark, source).dropDuplicates(["row_id"])
+    stream = line_stream(spark, source)
+    if replay_bound:
+        lines = stream.withWatermark("received_at", replay_bound).dropDuplicatesWithinWatermark(["row_id"])
+    else:
+        lines = stream.dropDuplicates(["row_id"])
     rl = lines.join(F.broadcast(valid), "file_id", "inner")
     rl = prepare.attach_label(prepare.assemble_features(rl))
     field_bad = F.size("cells") != F.col("n_columns")

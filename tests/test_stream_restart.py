@@ -52,3 +52,15 @@ def test_restart_neither_loses_nor_repeats_lines(spark, tmp_path):
     restarted = _rows(spark, out)
     assert restarted == _rows(spark, str(tmp_path / "out_whole"))
     assert len({(r[0], r[1]) for r in restarted}) == len(restarted)
+
+
+def test_a_replay_bound_keeps_the_same_points_when_replays_arrive_within_it(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    requests = read_table(spark, data_dir, "detect_requests")
+    files = read_table(spark, data_dir, "source_files")
+    source = f"{data_dir}/file_rows*.parquet"
+    unbounded, bounded = str(tmp_path / "unbounded"), str(tmp_path / "bounded")
+    _ingest(spark, source, unbounded, str(tmp_path / "ck1"), requests, files)
+    run_to_end(jobs.start_ingest_points(spark, source, requests, files, bounded, str(tmp_path / "ck2"),
+                                        replay_bound="30 days"))
+    assert _rows(spark, bounded) == _rows(spark, unbounded)
