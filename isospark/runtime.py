@@ -151,3 +151,40 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+_WORK_FOLDERS: dict[str, str] = {}
+
+
+def work_folder(spark: SparkSession) -> str:
+    """This application's own folder for written intermediate tables, beside the checkpoints.
+
+    It is made on first use and deleted when the Python process ends.
+    """
+    app = spark.sparkContext.applicationId
+    if app not in _WORK_FOLDERS:
+        import atexit
+
+        folder = job_output_root(spark, "work")
+        _WORK_FOLDERS[app] = folder
+        atexit.register(_delete_work_folder, spark, folder)
+    return _WORK_FOLDERS[app]
+
+
+def _delete_work_folder(spark: SparkSession, folder: str) -> None:
+    if spark.sparkContext._jsc is None:
+        return
+    fs, p = _hadoop_fs(spark, folder)
+    fs.delete(p, True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    Later steps read the copy, so nothing above it runs twice, its rows cannot
+    differ between readers, and a lost executor costs only the tasks it ran.
+    """
+    spark = df.sparkSession
+    path = f"{work_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
