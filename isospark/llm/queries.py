@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isospark.llm import fertility, mixing, packing, quality, sharding, url_filter, warc
+from isospark.llm import fertility, mixing, near_duplicates, near_vectors, packing, quality, sharding, url_filter, warc
 from isospark.sources.tables import read_table
 
 SHARDS = 24
@@ -77,3 +77,13 @@ def check_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep those whose tokens fit their language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return fertility.apply_rules(docs, tokenizer_dir()).drop("text", "lang")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are nearly the same and mark the one to keep of each group."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that nearly coincide within a label and mark the one to keep of each group."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
