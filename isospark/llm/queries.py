@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isospark.llm import fertility, mixing, near_duplicates, near_vectors, packing, quality, sharding, url_filter, warc
+from isospark.llm import fertility, mixing, near_duplicates, near_vectors, packing, quality, repeats, sharding, url_filter, warc
 from isospark.sources.tables import read_table
 
 SHARDS = 24
@@ -87,3 +87,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all embeddings that nearly coincide within a label and mark the one to keep of each group."""
     return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages that already occurred from all documents and report what is left of each."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.cut_repeats(docs).drop("text", "kept_text")
