@@ -59,8 +59,3 @@ def fit_and_score(
         "anomaly_score", anomaly_score(F.col("avg_path_length"), F.col("c_psi"), F.col("_trees"))
     ).drop("c_psi", "_trees")
     return scored, nodes, rows
-
-
-def largest_group(rows, column: str = "n") -> int:
-    """Largest value of ``column`` among collected parameter rows."""
-    return max([int(r[column] or 0) for r in rows] or [0])

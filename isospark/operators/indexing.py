@@ -10,25 +10,16 @@ partition. Only that small table of counts is windowed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isospark.runtime import checkpoint_dir
+from isospark.runtime import stored
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
-    """Write ``df`` as Parquet under the checkpoint folder and read it back.
-
-    The written table is the lineage cut: later stages and retries read it
-    instead of recomputing the plan that produced it.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/isospark-{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """``df`` written to this application's work folder and read back, which cuts its lineage."""
+    return stored(df, label)
 
 
 def dense_index(

@@ -7,46 +7,29 @@ from pyspark.sql import functions as F
 
 from isospark.operators.indexing import dense_index
 
-# Largest N served by a per-group window limit, which Spark runs partially on
-# the map side so no task ever holds more than N rows of a group.
-WINDOW_LIMIT_MAX = 1000
-
-# Largest group ranked with one plain window task; bigger groups are ranked by
-# a range-partitioned sort spread over many tasks.
-WINDOW_GROUP_MAX = 2_000_000
+# Each group is cut into this many parts whose own top N are taken first.
+TOP_PARTS = 64
 
 
 def top_n(df: DataFrame, keys: list[str], score: str, tie: str, n: int, rank: str = "rank") -> DataFrame:
     """The min(n, group size) highest ``score`` rows per group, ranked from 1.
 
-    Ties are broken by ``tie`` ascending, so the chosen set is unique.
+    Ties are broken by ``tie`` ascending, so the chosen set is unique. The top N
+    of every part of a group are found first, so that no task sorts a whole hot
+    group; the top N of those are the group's.
     """
     if n < 1:
         raise ValueError("N must be at least 1")
-    if n <= WINDOW_LIMIT_MAX:
-        w = Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col(tie).asc())
-        return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
-    ranked = rank_by_score(df, keys, score, tie, rank)
-    return ranked.where(F.col(rank) <= n)
-
-
-def top_n_per_row(df: DataFrame, keys: list[str], score: str, tie: str, n_col: str, rank: str = "rank") -> DataFrame:
-    """Like ``top_n`` with the cutoff taken from column ``n_col`` of each group."""
-    ranked = rank_by_score(df, keys, score, tie, rank)
-    return ranked.where(F.col(rank) <= F.col(n_col))
+    order = [F.col(score).desc(), F.col(tie).asc()]
+    parts = Window.partitionBy(*keys, F.pmod(F.xxhash64(tie), F.lit(TOP_PARTS))).orderBy(*order)
+    first = df.withColumn(rank, F.row_number().over(parts)).where(F.col(rank) <= n).drop(rank)
+    return first.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col(rank) <= n)
 
 
-def rank_by_score(
-    df: DataFrame, keys: list[str], score: str, tie: str, rank: str = "rank", largest: int | None = None
-) -> DataFrame:
+def rank_by_score(df: DataFrame, keys: list[str], score: str, tie: str, rank: str = "rank") -> DataFrame:
     """Add ``rank``: 1-based place by ``score`` descending, then ``tie`` ascending.
 
-    ``largest`` is a known bound on group size. Groups proven small use one
-    window task each; otherwise a range-partitioned sort spreads a large group
-    over many tasks.
+    A range-partitioned sort spreads groups of any size over many tasks.
     """
-    if largest is not None and largest <= WINDOW_GROUP_MAX:
-        w = Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col(tie).asc())
-        return df.withColumn(rank, F.row_number().over(w))
     out = dense_index(df, keys, [F.col(score).desc(), F.col(tie).asc()], "_pos")
     return out.withColumn(rank, F.col("_pos") + 1).drop("_pos")

@@ -32,7 +32,6 @@ from isospark.runtime import broadcast_small
 
 MARGIN_SIGMAS = 8.0
 MARGIN_FLOOR = 16.0
-RETRY_FACTOR = 16.0
 
 
 def _threshold(k: Column, n: Column, boost: Column) -> Column:

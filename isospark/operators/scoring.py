@@ -1,18 +1,18 @@
 """Scoring rows against fitted or saved forests.
 
 The forests are compiled into flat arrays (feature, threshold, child indexes
-and each node's path contribution depth + c(size)) and broadcast, after a
-check that their node count stays under ``MAX_BROADCAST_NODES``. Scoring is
-then a narrow map: an Arrow-batched UDF walks every row of a batch down all
-trees of its forest at once with NumPy, so no shuffle is needed and the input
-keeps its partitioning. Forests too large to broadcast together are scored in
-chunks of models, and a single forest too large on its own is walked by
-joining rows with the node table one level at a time.
+and each node's path contribution depth + c(size)) and broadcast in blocks of
+trees of at most ``MAX_BROADCAST_NODES`` nodes. Scoring is then a narrow map:
+an Arrow-batched UDF walks every row of a batch down all trees of its forest
+at once with NumPy, so no shuffle is needed and the input keeps its
+partitioning. Each block adds to a running total in tree order, so the number
+of blocks does not change a single bit of the scores.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from isospark.functions.pathlen import c_array, expected_path_length
-from isospark.runtime import ship_package
+from isospark.functions.pathlen import c_array
+from isospark.runtime import ship_package, stored
 
 # Largest node count broadcast to executors in one piece (about 40 bytes each).
 MAX_BROADCAST_NODES = 4_000_000
@@ -183,25 +183,25 @@ def _batch_rows(keys: pa.Array, feats: pa.Array, forests: dict):
         yield forest, pos, x
 
 
-def _mean_path_udf(bc):
+def _add_paths_udf(bc, last: bool):
+    """Adds the path lengths of a block's trees to a running total; the last block turns it into the mean."""
+
     @arrow_udf("double")
-    def mean_path(keys: pa.Array, feats: pa.Array) -> pa.Array:
+    def add_paths(keys: pa.Array, feats: pa.Array, totals: pa.Array) -> pa.Array:
         forests = bc.value
-        out = np.full(len(keys), np.nan)
+        out = np.array(totals.fill_null(0.0).to_numpy(zero_copy_only=False))
         valid = np.zeros(len(keys), dtype=bool)
         for forest, pos, x in _batch_rows(keys, feats, forests):
             valid[pos] = True
-            if forest.num_trees == 0:
-                out[pos] = 0.0
-                continue
-            paths = forest.path_lengths(forest.walk(x))
-            total = np.zeros(pos.size)
-            for t in range(forest.num_trees):
-                total += paths[:, t]
-            out[pos] = total / forest.num_trees
+            total = out[pos]
+            if forest.node_id.size:
+                paths = forest.path_lengths(forest.walk(x))
+                for t in range(forest.num_trees):
+                    total += paths[:, t]
+            out[pos] = total / max(forest.num_trees, 1) if last else total
         return pa.array(out, mask=~valid)
 
-    return mean_path
+    return add_paths
 
 
 _PATH_TYPE = "array<struct<tree_id:int,leaf_node_id:bigint,path_length:double>>"
@@ -216,6 +216,8 @@ def _tree_paths_udf(bc):
         n = len(keys)
         per_row: list = [None] * n
         for forest, pos, x in _batch_rows(keys, feats, forests):
+            if not forest.node_id.size:
+                continue
             idx = forest.walk(x)
             paths = forest.path_lengths(idx)
             reached = forest.reached_leaf(idx)
@@ -255,35 +257,24 @@ def node_counts(nodes: DataFrame, key: str) -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in nodes.groupBy(key).agg(F.count(F.lit(1))).collect()}
 
 
-def _plan_chunks(keys: list[int], counts: dict[int, int]) -> tuple[list[list[int]], list[int]]:
-    """Group forests so each group's nodes fit one broadcast.
-
-    Returns (groups, oversized): forests over the limit on their own are walked
-    with joins instead.
-    """
-    groups: list[list[int]] = []
-    oversized = [k for k in keys if counts.get(k, 0) > MAX_BROADCAST_NODES]
-    current: list[int] = []
-    total = 0
-    for k in keys:
-        c = counts.get(k, 0)
-        if c > MAX_BROADCAST_NODES:
-            continue
-        if current and total + c > MAX_BROADCAST_NODES:
-            groups.append(current)
-            current, total = [], 0
-        current.append(k)
-        total += c
-    if current:
-        groups.append(current)
-    return groups, oversized
+def _tree_blocks(nodes: DataFrame, key: str, counts: dict[int, int]) -> list[DataFrame]:
+    """The node table in blocks of whole trees, each within the broadcast limit where its first tree is."""
+    if sum(counts.values()) <= MAX_BROADCAST_NODES:
+        return [nodes]
+    nodes = stored(nodes, "nodes")
+    place = F.struct(F.col(key).cast("long"), F.col("tree_id").cast("long"))
+    starts, total = [], MAX_BROADCAST_NODES
+    for k, tree, n in nodes.groupBy(key, "tree_id").count().orderBy(key, "tree_id").collect():
+        if total + n > MAX_BROADCAST_NODES:
+            starts.append(F.struct(F.lit(k).cast("long"), F.lit(tree).cast("long")))
+            total = 0
+        total += n
+    ends = [place < s for s in starts[1:]] + [F.lit(True)]
+    return [nodes.where((place >= s) & e) for s, e in zip(starts, ends)]
 
 
-def _forest_broadcast(spark, nodes: DataFrame, models: DataFrame, key: str, group: list[int] | None):
-    if group is not None:
-        nodes = nodes.where(F.col(key).isin(group))
-        models = models.where(F.col(key).isin(group))
-    return spark.sparkContext.broadcast(compile_forests(nodes, models, key))
+def _broadcast_forests(nodes: DataFrame, models: DataFrame, key: str):
+    return nodes.sparkSession.sparkContext.broadcast(compile_forests(nodes, models, key))
 
 
 def mean_path_lengths(
@@ -302,49 +293,25 @@ def mean_path_lengths(
     non-finite value get null; forests with no trees give 0. ``counts`` bounds
     each forest's node rows; when absent the nodes are counted.
     """
-    spark = points.sparkSession
-    ship_package(spark)
-    keys = [int(r[0]) for r in models.select(key).collect()]
-    if counts is None:
-        counts = node_counts(nodes, key)
-    groups, oversized = _plan_chunks(keys, counts)
-    parts: list[DataFrame] = []
-    single = len(groups) == 1 and not oversized
-    for group in groups:
-        bc = _forest_broadcast(spark, nodes, models, key, None if single else group)
-        rows = points if single else points.where(F.col(key).isin(group))
-        parts.append(rows.withColumn(out, _mean_path_udf(bc)(F.col(key).cast("long"), F.col(features))))
-    if oversized:
-        big = points.where(F.col(key).isin(oversized))
-        parts.append(_mean_path_by_joins(big, nodes.where(F.col(key).isin(oversized)), models, key, features, out))
-    if not parts:
-        return points.withColumn(out, F.lit(None).cast("double"))
-    result = parts[0]
-    for extra in parts[1:]:
-        result = result.unionByName(extra)
-    return result
+    ship_package(points.sparkSession)
+    blocks = _tree_blocks(nodes, key, node_counts(nodes, key) if counts is None else counts)
+    total = F.lit(0.0)
+    for i, block in enumerate(blocks, 1):
+        add = _add_paths_udf(_broadcast_forests(block, models, key), last=i == len(blocks))
+        total = add(F.col(key).cast("long"), F.col(features), total)
+    return points.withColumn(out, total)
 
 
 def tree_path_lengths(
     points: DataFrame, nodes: DataFrame, models: DataFrame, key: str, features: str = "features"
 ) -> DataFrame:
     """One row per input row and tree: tree_id, leaf_node_id, path_length."""
-    spark = points.sparkSession
-    ship_package(spark)
-    keys = [int(r[0]) for r in models.select(key).collect()]
-    groups, oversized = _plan_chunks(keys, node_counts(nodes, key))
-    if oversized:
-        raise ValueError(f"forests {oversized} are too large to broadcast for per-tree paths")
+    ship_package(points.sparkSession)
     parts = []
-    for group in groups:
-        bc = _forest_broadcast(spark, nodes, models, key, group if len(groups) > 1 else None)
-        rows = points if len(groups) == 1 else points.where(F.col(key).isin(group))
-        paths = _tree_paths_udf(bc)(F.col(key).cast("long"), F.col(features))
-        parts.append(rows.select("*", F.inline(paths)))
-    result = parts[0]
-    for extra in parts[1:]:
-        result = result.unionByName(extra)
-    return result
+    for block in _tree_blocks(nodes, key, node_counts(nodes, key)):
+        paths = _tree_paths_udf(_broadcast_forests(block, models, key))(F.col(key).cast("long"), F.col(features))
+        parts.append(points.select("*", F.inline(paths)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def anomaly_score(avg_path: Column, c_psi: Column, num_trees: Column | None = None) -> Column:
@@ -353,50 +320,3 @@ def anomaly_score(avg_path: Column, c_psi: Column, num_trees: Column | None = No
     return F.when(avg_path.isNull(), F.lit(None).cast("double")).when(
         trees_ok & (c_psi > 0), F.pow(F.lit(2.0), -avg_path / c_psi)
     ).otherwise(F.lit(0.0))
-
-
-def _mean_path_by_joins(points, nodes, models, key, features, out) -> DataFrame:
-    """Level-by-level walk through joins, for forests too large to broadcast.
-
-    Every (row, tree) pair moves down one level per join with the node table,
-    following the same rules as the broadcast kernel, so the results agree.
-    """
-    node_cols = nodes.select(
-        F.col(key).cast("long").alias(key),
-        "tree_id",
-        "node_id",
-        "is_leaf",
-        "split_feature",
-        "split_value",
-        (F.col("depth") + expected_path_length(F.col("size"))).alias("_contrib"),
-    )
-    levels = nodes.agg(F.max(F.floor(F.log2(F.col("node_id").cast("double"))))).first()[0]
-    levels = int(levels or 0) + 1
-    rid = "_row"
-    rows = points.withColumn(rid, F.monotonically_increasing_id())
-    width_ok = F.size(features) == F.col("width")
-    finite = F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    shapes = models.select(F.col(key).cast("long").alias(key), "num_trees", "width")
-    usable = rows.join(shapes, key).where(width_ok & finite)
-    roots = node_cols.where(F.col("node_id") == 1).select(key, "tree_id")
-    pairs = usable.select(rid, key, features, "num_trees").join(roots, key).where(
-        (F.col("tree_id") >= 0) & (F.col("tree_id") < F.col("num_trees"))
-    ).withColumn("node_id", F.lit(1).cast("long"))
-    for _ in range(levels):
-        j = pairs.join(node_cols, [key, "tree_id", "node_id"], "inner")
-        f = F.col("split_feature")
-        value = F.when((f >= 0) & (f < F.size(features)), F.get(F.col(features), f))
-        go_left = F.coalesce(value < F.col("split_value"), F.lit(False))
-        nxt = F.when(F.col("is_leaf"), F.col("node_id")).otherwise(
-            F.when(go_left, F.col("node_id") * 2).otherwise(F.col("node_id") * 2 + 1)
-        )
-        pairs = j.select(rid, key, features, "num_trees", "tree_id", nxt.alias("node_id"))
-    final = pairs.join(node_cols.where(F.col("is_leaf")), [key, "tree_id", "node_id"], "inner")
-    sums = final.groupBy(rid).agg(F.sum("_contrib").alias("_total"))
-    scored = usable.select(rid, "num_trees").join(sums, rid, "left").select(
-        rid,
-        F.when(F.col("num_trees") > 0, F.coalesce(F.col("_total"), F.lit(0.0)) / F.col("num_trees"))
-        .otherwise(F.lit(0.0))
-        .alias(out),
-    )
-    return rows.join(scored, rid, "left").drop(rid)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.functions.labels import is_anomaly_label
-from isospark.operators.detection import fit_and_score, largest_group
+from isospark.operators.detection import fit_and_score
 from isospark.operators.indexing import materialize
 from isospark.operators.ranking import rank_by_score
 from isospark.operators.requests import request_failures
@@ -35,8 +35,8 @@ def score_requests(d: RequestData, pending: DataFrame | None = None) -> DataFram
     valid = d.valid if pending is None else d.valid.join(pending, "request_id", "left_semi")
     points = d.points if pending is None else d.points.join(broadcast_small(pending), "request_id", "left_semi")
     params = valid.select("request_id", "num_trees", "sample_size", "seed")
-    scored, _, rows = fit_and_score(points, params, "request_id")
-    ranked = rank_by_score(scored, ["request_id"], "anomaly_score", "point_id", "rank", largest=largest_group(rows))
+    scored, _, _ = fit_and_score(points, params, "request_id")
+    ranked = rank_by_score(scored, ["request_id"], "anomaly_score", "point_id", "rank")
     ranked = ranked.withColumn("rank", F.col("rank").cast("long"))
     ranked = ranked.join(F.broadcast(valid.select("request_id", "top_n")), "request_id")
     return ranked.withColumn("in_top", F.col("rank") <= F.col("top_n")).select(*RESULT_COLUMNS)
@@ -75,7 +75,6 @@ def detect_job(spark: SparkSession, data_dir: str, output_root: str, quiet: bool
         )
     pending = d.valid.select("request_id").where(F.col("request_id").isin(pending_ids))
     result = materialize(score_requests(d, pending), "detect")
-    d.release()
     line = F.concat_ws(
         ",",
         F.col("point_id").cast("string"),

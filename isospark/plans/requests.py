@@ -11,20 +11,19 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.operators import prepare
 from isospark.operators.forest import fit_forests, forest_params
-from isospark.operators.indexing import dense_index, materialize
+from isospark.operators.indexing import dense_index
 from isospark.operators.requests import request_failures, valid_requests
 from isospark.operators.sampling import sample_exact as exact_sample
 from isospark.operators.sampling import shuffle_positions
 from isospark.operators.summaries import feature_ranges as ranges_of
 from isospark.operators.summaries import identical_groups as identical_of
 from isospark.operators.trees import build_trees as grow_trees
-from isospark.runtime import local_frame
+from isospark.runtime import local_frame, stored
 from isospark.sources.lines import dedupe_lines
 from isospark.sources.tables import read_table
 
@@ -59,12 +58,13 @@ class RequestData:
 
     @cached_property
     def assessed(self) -> DataFrame:
-        """Every request's lines with the load's verdict, kept for reuse.
+        """Every request's lines with the load's verdict, written once per job.
 
-        The load and the quarantine both read it, so the replay removal and
-        the cell parsing run once. Lost blocks are recomputed from lineage.
+        The load and the quarantine both read the copy, so the replay removal
+        and the cell parsing run once, and the next job sees lines that have
+        arrived since.
         """
-        return prepare.assess_lines(self.lines, self.requests, self.files).persist(StorageLevel.MEMORY_AND_DISK)
+        return stored(prepare.assess_lines(self.lines, self.requests, self.files), "assessed")
 
     @cached_property
     def points(self) -> DataFrame:
@@ -76,11 +76,6 @@ class RequestData:
         """Every request's rejected lines with the first reason."""
         return prepare.quarantine_from(self.assessed)
 
-    def release(self) -> None:
-        """Drop the kept assessment from executor storage."""
-        if "assessed" in self.__dict__:
-            self.assessed.unpersist()
-
     def forest_inputs(self) -> DataFrame:
         return self.valid.select("request_id", "num_trees", "sample_size", "seed")
 

@@ -128,11 +128,11 @@ def detection_quality(points: DataFrame, params: DataFrame, key: str) -> DataFra
     (ties by point_id), recall at m (which equals precision at m), and the
     mean score of anomalies and of normal points.
     """
-    from isospark.operators.detection import fit_and_score, largest_group
+    from isospark.operators.detection import fit_and_score
     from isospark.operators.ranking import rank_by_score
 
-    scored, _, rows = fit_and_score(points, params, key)
-    ranked = rank_by_score(scored, [key], "anomaly_score", "point_id", "rank", largest=largest_group(rows))
+    scored, _, _ = fit_and_score(points, params, key)
+    ranked = rank_by_score(scored, [key], "anomaly_score", "point_id", "rank")
     is_anom = (F.col("label") == "anomaly").cast("long")
     counts = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.sum(is_anom).alias("anomalies"))
     flagged = ranked.join(F.broadcast(counts.select(key, "anomalies")), key)

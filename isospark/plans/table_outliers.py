@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from isospark.operators.detection import finite_vector, fit_and_score, largest_group
+from isospark.operators.detection import finite_vector, fit_and_score
 from isospark.operators.ranking import rank_by_score
 from isospark.runtime import local_frame
 from isospark.sources.tables import read_table
@@ -54,8 +54,8 @@ def embedding_points(embeddings: DataFrame) -> DataFrame:
 def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding scored by a forest fitted on all embeddings, ranked."""
     points = embedding_points(read_table(spark, data_dir, "embeddings"))
-    scored, _, rows = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id", largest=largest_group(rows))
+    scored, _, _ = score_vectors(points)
+    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
     return ranked.select(
         F.col("point_id").alias("vec_id"), "avg_path_length", "anomaly_score", F.col("rank").cast("long").alias("rank")
     )
@@ -82,8 +82,8 @@ def event_outliers(spark: SparkSession, data_dir: str, quiet: bool = True) -> Da
         total = events.select("event_id").distinct().count()
         kept = points.count()
         print(f"events dropped for a missing or non-finite value or k: {total - kept}")
-    scored, _, rows = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id", largest=largest_group(rows))
+    scored, _, _ = score_vectors(points)
+    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
     return ranked.select(F.col("point_id").alias("event_id"), "anomaly_score", F.col("rank").cast("long"))
 
 
@@ -105,8 +105,8 @@ def lineitem_points(lineitem: DataFrame) -> DataFrame:
 def lineitem_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item scored on quantity, price, discount and tax."""
     points = lineitem_points(read_table(spark, data_dir, "lineitem"))
-    scored, _, rows = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id", largest=largest_group(rows))
+    scored, _, _ = score_vectors(points)
+    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
     return ranked.select(
         "point_id", F.col("l_orderkey").cast("long"), F.col("l_linenumber").cast("int"), "anomaly_score",
         F.col("rank").cast("long"),

@@ -28,12 +28,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def job_output_root(spark: SparkSession, job: str) -> str:
     """A fresh folder for a job's written output, beside the checkpoints.
 
@@ -46,15 +40,6 @@ def job_output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be opened directly."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -106,21 +91,18 @@ def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFr
 
 
 def local_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """A small DataFrame of literal rows, planned as a JVM-side local relation.
+    """A small DataFrame of given rows, sent as one Arrow table and planned on the JVM side.
 
     Meant for parameter tables (one row per forest or request), never data.
     ``schema`` is a StructType; ``rows`` are tuples or Rows in its field order.
     """
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import StructType
-
-    assert isinstance(schema, StructType)
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(tuple(r), schema.fields)]) for r in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    columns = list(zip(*rows)) or [()] * len(schema)
+    fields = to_arrow_schema(schema)
+    table = pa.Table.from_arrays([pa.array(list(c), f.type) for c, f in zip(columns, fields)], schema=fields)
+    return spark.createDataFrame(table, schema)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

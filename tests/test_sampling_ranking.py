@@ -100,6 +100,4 @@ def test_top_n_fixture_and_short_groups(spark):
     assert big == 2
     ranked = rank_by_score(df, ["m"], "anomaly_score", "point_id").where("m = 0").orderBy("rank").collect()
     assert [r["point_id"] for r in ranked] == [1, 3, 2, 0, 4]
-    windowed = rank_by_score(df, ["m"], "anomaly_score", "point_id", largest=5).where("m = 0").orderBy("rank")
-    assert [r["point_id"] for r in windowed.collect()] == [1, 3, 2, 0, 4]
     assert df.select(F.lit(1)).count() == 7
