@@ -17,8 +17,7 @@ from isospark.functions.numbers import array_cell
 from isospark.functions.pathlen import expected_path_length
 from isospark.operators import prepare
 from isospark.operators.requests import valid_requests
-from isospark.operators.scoring import anomaly_score, compile_forests, _mean_path_udf
-from isospark.runtime import ship_package
+from isospark.operators.scoring import anomaly_score, mean_path_lengths
 from isospark.streaming.lines import batch_writer, delay_seconds, line_stream
 
 LATE_SECONDS = 3600
@@ -150,10 +149,8 @@ def scored_line_stream(spark: SparkSession, source: str, models: DataFrame, node
     The forests are compiled and broadcast once when the query is built and
     reused by every micro-batch.
     """
-    ship_package(spark)
     layout = model_tables(models, files)
     shapes = layout.select("model_id", "num_trees", "width")
-    bc = spark.sparkContext.broadcast(compile_forests(nodes, shapes, "model_id"))
     static = layout.collect()
     from isospark.runtime import local_frame
 
@@ -162,8 +159,7 @@ def scored_line_stream(spark: SparkSession, source: str, models: DataFrame, node
     rl = lines.join(F.broadcast(layout_local), "file_id", "inner")
     rl = prepare.attach_label(prepare.assemble_features(rl), "file_label_pos")
     rl = rl.where((F.size("cells") == F.col("n_columns")) & prepare.features_complete())
-    path = _mean_path_udf(bc)(F.col("model_id").cast("long"), F.col("features"))
-    scored = rl.withColumn("avg_path_length", path)
+    scored = mean_path_lengths(rl, nodes, shapes, "model_id")
     score = anomaly_score(F.col("avg_path_length"), F.col("c_psi"), F.col("num_trees"))
     return scored.select(
         "model_id", "row_id", "line_no", "label", "avg_path_length", score.alias("anomaly_score"),
