@@ -15,20 +15,24 @@ from isospark.runtime import ship_package, stored
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 HASHES = 64
-# Independent trees, and the minwise tokens by which each node sends a text on. A pair at the
-# similarity bound shares a child with probability 0.98 a level, so four trees miss almost none.
-TREES = 4
-BRANCHES = 2
+# Independent paths by which a text leaves the root; every later node sends it on by one minwise
+# token. A pair of similarity s still shares one of them at depth d with probability
+# 1 - (1 - s^d)^PATHS: 0.997 at depth 4 for s = 0.85.
+PATHS = 8
 # Nodes up to this size are compared exhaustively; larger ones branch, at most this deep.
 NODE_TEXTS = 1_000
 MAX_DEPTH = 4
-# Signatures that agree this often are candidates: three deviations below the bound.
-MIN_AGREEMENT = 45
 
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, (2, HASHES), np.int64).view(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def min_agreement(percent: int) -> int:
+    """Hashes in which two signatures agree to be candidates: three deviations below the similarity bound."""
+    s = percent / 100
+    return int(HASHES * s - 3 * (HASHES * s * (1 - s)) ** 0.5)
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
@@ -84,32 +88,30 @@ def _sketches(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def _branch(rows: DataFrame, roots: bool) -> DataFrame:
-    """Send each text from its node (or from the root of every tree) to the children of the node's chosen tokens."""
+    """Send each text from its node (or from the root, on every path) to the child of the node's chosen token."""
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), "<u4").reshape(-1, HASHES)
-            starts = ([np.full(len(marks), t + 1, np.uint64) for t in range(TREES)] if roots
+            starts = ([np.full(len(marks), path + 1, np.uint64) for path in range(PATHS)] if roots
                       else [batch.column("node").to_numpy().view(np.uint64)])
             for node in starts:
                 chosen = _mix(node * _STEP)
-                for i in range(BRANCHES):
-                    # Two different places of the signature, given by the node alone.
-                    place = (chosen % np.uint64(HASHES) + np.uint64(i) * (np.uint64(1) + chosen // np.uint64(HASHES) % np.uint64(HASHES - 1))) % np.uint64(HASHES)
-                    token = marks[np.arange(len(marks)), place.astype(np.int64)].astype(np.uint64)
-                    child = _mix(_mix(chosen + place) * _STEP + token)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(child.view(np.int64)), batch.column("set")], names=["node", "set"])
+                place = chosen % np.uint64(HASHES)  # in the signature, given by the node alone
+                token = marks[np.arange(len(marks)), place.astype(np.int64)].astype(np.uint64)
+                child = _mix(_mix(chosen + place) * _STEP + token)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(child.view(np.int64)), batch.column("set")], names=["node", "set"])
 
     return rows.mapInArrow(children, "node long, set binary")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _candidates(texts: DataFrame, agreement: int) -> DataFrame:
     """Links (a, b) between sets whose signatures agree often enough, spanning each node of the trees."""
 
     def compare(node: pa.Table) -> pa.Table | None:
         marks = np.frombuffer(b"".join(node["marks"].to_pylist()), "<u4").reshape(-1, HASHES)
-        links = spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= MIN_AGREEMENT)
+        links = spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= agreement)
         if not links:
             return None
         a, b = np.array(links).T
@@ -129,7 +131,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         rows = _branch(large, roots=False)
 
 
-def _confirm(group: pa.Table) -> pa.Table | None:
+def _confirm(group: pa.Table, min_percent: int) -> pa.Table | None:
     """Links between texts of one candidate group whose whole sets are similar enough."""
     sets = [np.frombuffer(s, "<u8") for s in group["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
@@ -143,7 +145,7 @@ def _confirm(group: pa.Table) -> pa.Table | None:
         starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
         common = np.add.reduceat(marked[np.concatenate([sets[j] for j in rest])], starts, dtype=np.int64)
         marked[sets[i]] = False
-        return 100 * common >= MIN_PERCENT * (sizes[i] + sizes[rest] - common)
+        return 100 * common >= min_percent * (sizes[i] + sizes[rest] - common)
 
     links = spread(len(sets), similar)
     if not links:
@@ -152,11 +154,11 @@ def _confirm(group: pa.Table) -> pa.Table | None:
     return pa.table({"a": group["set"].take(pa.array(a)), "b": group["set"].take(pa.array(b))})
 
 
-def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents whose sets of distinct 5-word shingles have a Jaccard similarity
-    of 0.85 or more are linked; ``component_id`` is the smallest id reachable by
+    of ``min_percent`` or more are linked; ``component_id`` is the smallest id reachable by
     links, and the document that has it is kept. Null texts and texts without
     words have no shingles and link with nothing. Documents with a null id take
     part but are never kept unless nothing with an id is linked to them. Rows
@@ -169,7 +171,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     ship_package(docs.sparkSession)
     sketches = stored(_sketches(docs, id, text), "sketches")
     texts = stored(sketches.where("n > 0").groupBy("set").agg(F.first("marks").alias("marks"), F.min("id").alias("id")), "texts")
-    grouped = components(_candidates(texts))
+    grouped = components(_candidates(texts, min_agreement(min_percent)))
     id_type = docs.schema[id].dataType.simpleString()
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +188,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
              .select(F.col("id").alias("asked"), "root", "set"))
     read = (docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(asked, F.col("id").eqNullSafe(F.col("asked")))
             .select("root", "set", "text").mapInArrow(whole_sets, "root binary, set binary, shingles binary"))
-    confirmed = components(by_group(read, "root", _confirm, "a binary, b binary"))
+    confirmed = components(by_group(read, "root", lambda group: _confirm(group, min_percent), "a binary, b binary"))
 
     labelled = sketches.select("id", "n", "set").join(confirmed.withColumnRenamed("id", "member"), F.col("set") == F.col("member"), "left") \
         .select("id", "n", F.coalesce("root", "set").alias("root"))
