@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -69,3 +69,57 @@ def speedup_vs_baseline(summary: DataFrame) -> DataFrame:
         "mean_time",
         F.when(F.col("mean_time") != 0, F.col("_base") / F.col("mean_time")).alias("speedup"),
     )
+
+
+def throughput(summary: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Rows per second and speedup of each ``run_time_summary`` row, with times in seconds.
+
+    ``datasets`` gives each data set's size and the unit of its sequential
+    times; all others are in milliseconds. Data sets that it lacks keep their
+    rows with nulls. Speedups are over (sequential, 1 thread).
+    """
+    sized = summary.join(datasets.select("dataset", "n_rows", "n_features", "sequential_unit"), "dataset", "left")
+    in_seconds = (F.col("sequential_unit") == "s") & (F.lower(F.trim("mode")) == "sequential")
+    timed = sized.withColumn("mean_seconds", F.when(in_seconds, F.col("mean_time")).when(
+        F.col("sequential_unit").isNotNull(), F.col("mean_time") / 1000))
+    base = timed.where((F.col("mode") == "sequential") & (F.col("threads") == 1)).select(
+        "dataset", F.col("mean_seconds").alias("_base"))
+    took = F.when(F.col("mean_seconds") != 0, F.col("mean_seconds"))
+    return timed.join(base, "dataset", "left").select(
+        "dataset", "mode", "threads", "n_rows", "n_features", "mean_seconds",
+        (F.col("n_rows") / took).alias("rows_per_second"), (F.col("_base") / took).alias("speedup"))
+
+
+def throughput_by_size(rates: DataFrame) -> DataFrame:
+    """Mean rows per second for each data size, and its ratio to that of the smallest size of the same setting."""
+    setting = ["mode", "threads", "n_features"]
+    sizes = rates.where("rows_per_second is not null").groupBy(*setting, "n_rows").agg(
+        F.count(F.lit(1)).alias("data_sets"), F.avg("rows_per_second").alias("rows_per_second"))
+    smallest = sizes.groupBy(*setting).agg(F.min_by("rows_per_second", "n_rows").alias("_first"))
+    return sizes.join(smallest, setting).select(
+        *setting, "n_rows", "data_sets", "rows_per_second",
+        F.when(F.col("_first") != 0, F.col("rows_per_second") / F.col("_first")).alias("vs_smallest"))
+
+
+# Scores from 0 to 1 are cut into this many ranges, so that no window holds a whole hot group.
+SCORE_RANGES = 10_000
+
+
+def pairwise_auc(scores: DataFrame, key: str) -> DataFrame:
+    """Per key: ``anomalies``, ``others`` and ``auc`` from rows of (key, score, anomaly).
+
+    Equal scores are counted together first. The others below each score are
+    those in lower ranges plus those below it within its own range.
+    """
+    hit = F.col("anomaly").cast("long")
+    per_score = scores.groupBy(key, "score").agg(F.sum(hit).alias("a"), F.sum(1 - hit).alias("o")).withColumn(
+        "_range", F.floor(F.col("score") * SCORE_RANGES))
+    lower = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_score.groupBy(key, "_range").agg(F.sum("o").alias("_o")).select(
+        key, "_range", F.coalesce(F.sum("_o").over(lower), F.lit(0)).alias("_lower"))
+    within = Window.partitionBy(key, "_range").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_lower") + F.coalesce(F.sum("o").over(within), F.lit(0))
+    won = per_score.join(ranges, [key, "_range"]).withColumn("_won", F.col("a") * (below + F.col("o") / 2))
+    totals = won.groupBy(key).agg(F.sum("a").alias("anomalies"), F.sum("o").alias("others"), F.sum("_won").alias("_won"))
+    pairs = F.col("anomalies").cast("double") * F.col("others")
+    return totals.select(key, "anomalies", "others", F.when(pairs > 0, F.col("_won") / pairs).alias("auc"))

@@ -373,3 +373,44 @@ cand AS (SELECT p.model_id, p.file_id, l.row_id, {_feats('l.cells', 'p.chosen')}
 cross_rows AS (SELECT * FROM cand WHERE width_ok AND {_complete('features')}),
 {_walk('cross_rows')}
 {_scores('cross_rows', 'r.model_id, r.file_id, r.row_id')}"""
+
+
+THROUGHPUT = f"""
+WITH s AS ({RUN_TIME_SUMMARY}),
+t AS (SELECT s.dataset, s.mode, s.threads, d.n_rows, d.n_features,
+             CASE WHEN d.dataset IS NULL THEN NULL
+                  WHEN d.sequential_unit = 's' AND lower(trim(s.mode)) = 'sequential' THEN mean_time
+                  ELSE mean_time / 1000 END AS mean_seconds
+      FROM s LEFT JOIN bench_datasets d ON s.dataset = d.dataset)
+SELECT t.*, t.n_rows / nullif(t.mean_seconds, 0) AS rows_per_second,
+       b.mean_seconds / nullif(t.mean_seconds, 0) AS speedup
+FROM t LEFT JOIN t b ON t.dataset = b.dataset AND b.mode = 'sequential' AND b.threads = 1"""
+
+THROUGHPUT_BY_SIZE = f"""
+WITH r AS ({THROUGHPUT}),
+g AS (SELECT mode, threads, n_features, n_rows, count(*) AS data_sets, avg(rows_per_second) AS rows_per_second
+      FROM r WHERE rows_per_second IS NOT NULL GROUP BY ALL)
+SELECT *, rows_per_second / nullif(first_value(rows_per_second) OVER (
+         PARTITION BY mode, threads, n_features ORDER BY n_rows), 0) AS vs_smallest
+FROM g"""
+
+DETECTION_AUC = f"""
+WITH RECURSIVE {_SCORED},
+p AS (SELECT model_id, round(anomaly_score, 9) AS score, {_is_anom('label')} AS anomaly FROM scored),
+g AS (SELECT model_id, score, count(*) FILTER (anomaly) AS a, count(*) FILTER (NOT anomaly) AS o FROM p GROUP BY ALL),
+w AS (SELECT *, a * (sum(o) OVER (PARTITION BY model_id ORDER BY score) - o / 2.0) AS won FROM g)
+SELECT m.model_id, coalesce(sum(a), 0) AS anomalies, coalesce(sum(o), 0) AS others,
+       sum(won)::DOUBLE / nullif(sum(a)::DOUBLE * sum(o), 0) AS auc
+FROM forest_models m JOIN source_files s ON m.file_id = s.file_id AND s.label_pos IS NOT NULL
+LEFT JOIN w ON w.model_id = m.model_id GROUP BY m.model_id"""
+
+DRIFT_BY_DAY = f"""
+WITH RECURSIVE {_SCORED},
+t AS (SELECT s.model_id, s.anomaly_score, l.observed_at, m.trained_at
+      FROM scored s JOIN (SELECT DISTINCT row_id, observed_at FROM file_rows) l ON s.row_id = l.row_id
+      JOIN forest_models m ON s.model_id = m.model_id),
+b AS (SELECT model_id, avg(anomaly_score) AS baseline_score FROM t WHERE observed_at < trained_at GROUP BY model_id)
+SELECT t.model_id, observed_at::DATE AS day, count(*) AS points, avg(anomaly_score) AS mean_score,
+       avg((anomaly_score > 0.6)::INT) AS anomaly_share, any_value(baseline_score) AS baseline_score,
+       observed_at::DATE > any_value(trained_at)::DATE AS after_training
+FROM t LEFT JOIN b ON t.model_id = b.model_id GROUP BY t.model_id, day"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isospark.functions.bands import BANDS, score_band
+from isospark.functions.bands import ANOMALY_ABOVE, BANDS, score_band
 from isospark.functions.labels import is_anomaly_label, label_class
 from isospark.functions.numbers import array_cell, cell_value
 from isospark.functions.pathlen import expected_path_length
-from isospark.operators import prepare
+from isospark.operators import prepare, summaries
 from isospark.operators.indexing import dense_index
 from isospark.operators.integrity import tree_integrity
 from isospark.operators.ranking import rank_by_score, top_n
@@ -36,9 +36,10 @@ SCORES_HEADER = "PointID,AnomalyScore,AvgPathLength,Label"
 class ModelData:
     """Saved models, their nodes and their files' lines, read once per job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, line_columns: tuple[str, ...] = ()):
         self.spark = spark
         self.data_dir = data_dir
+        self.line_columns = line_columns  # carried along with each line
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -57,7 +58,7 @@ class ModelData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return dedupe_lines(self.table("file_rows"), ("row_id", "file_id", "line_no", "cells"))
+        return dedupe_lines(self.table("file_rows"), ("row_id", "file_id", "line_no", "cells", *self.line_columns))
 
     @cached_property
     def model_shapes(self) -> DataFrame:
@@ -77,7 +78,12 @@ class ModelData:
         rl = prepare.request_lines(self.lines, reqs, ["model_id", "feature_pos", "n_columns", "file_label_pos"])
         rl = prepare.attach_label(prepare.assemble_features(rl), "file_label_pos")
         ok = (F.size("cells") == F.col("n_columns")) & prepare.features_complete()
-        return rl.where(ok).select("model_id", "file_id", "row_id", "line_no", "features", "label")
+        return rl.where(ok).select("model_id", "file_id", "row_id", "line_no", "features", "label", *self.line_columns)
+
+    @cached_property
+    def scored_lines(self) -> DataFrame:
+        """Every model's lines with their scores, for reports that need no point ids and so no sort."""
+        return score_lines(self.model_lines, self.nodes, self.model_shapes)
 
     @cached_property
     def points(self) -> DataFrame:
@@ -183,7 +189,7 @@ def score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and share per model and band, all three bands listed."""
-    sc = ModelData(spark, data_dir).scored.withColumn("band", score_band(F.col("anomaly_score")))
+    sc = ModelData(spark, data_dir).scored_lines.withColumn("band", score_band(F.col("anomaly_score")))
     counts = sc.groupBy("model_id", "band").agg(F.count(F.lit(1)).alias("points"))
     totals = counts.groupBy("model_id").agg(F.sum("points").alias("_total"))
     slots = totals.select("model_id", "_total", F.explode(F.array(*[F.lit(b) for b in BANDS])).alias("band"))
@@ -193,11 +199,12 @@ def score_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics_at(d: ModelData, cutoffs: tuple[int, ...]) -> DataFrame:
-    sc = d.scored.join(broadcast_small(d.labelled_models), "model_id", "left_semi").withColumn(
-        "_anom", is_anomaly_label(F.col("label")).cast("long")
+    sc = d.scored_lines.join(broadcast_small(d.labelled_models), "model_id", "left_semi").select(
+        "model_id", "anomaly_score", F.struct("line_no", "row_id").alias("_place"),
+        is_anomaly_label(F.col("label")).cast("long").alias("_anom"),
     )
     biggest = max(cutoffs)
-    top = top_n(sc, ["model_id"], "anomaly_score", "point_id", biggest)
+    top = top_n(sc, ["model_id"], "anomaly_score", "_place", biggest)
     tp = top.groupBy("model_id").agg(
         *[F.sum(F.when(F.col("rank") <= c, F.col("_anom")).otherwise(0)).alias(f"_tp{c}") for c in cutoffs]
     )
@@ -236,7 +243,7 @@ def precision_recall_at_cutoffs(
 def score_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score of exactly-'normal' points against all others, per labelled model."""
     d = ModelData(spark, data_dir)
-    sc = d.scored.join(broadcast_small(d.labelled_models), "model_id", "left_semi")
+    sc = d.scored_lines.join(broadcast_small(d.labelled_models), "model_id", "left_semi")
     return sc.groupBy("model_id", label_class(F.col("label")).alias("label_class")).agg(
         F.count(F.lit(1)).alias("points"), F.avg("anomaly_score").alias("mean_score")
     )
@@ -244,7 +251,7 @@ def score_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, mean and max score per model and exact label text."""
-    return ModelData(spark, data_dir).scored.groupBy("model_id", "label").agg(
+    return ModelData(spark, data_dir).scored_lines.groupBy("model_id", "label").agg(
         F.count(F.lit(1)).alias("points"),
         F.min("anomaly_score").alias("min_score"),
         F.avg("anomaly_score").alias("mean_score"),
@@ -252,6 +259,48 @@ def score_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def detection_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per labelled model, the share of (anomaly, other) pairs in which the anomaly scores higher.
+
+    Equal scores, compared to 9 decimals, count half; without both classes the
+    share is null.
+    """
+    d = ModelData(spark, data_dir)
+    sc = d.scored_lines.join(broadcast_small(d.labelled_models), "model_id", "left_semi")
+    return d.labelled_models.join(summaries.pairwise_auc(
+        sc.select("model_id", F.round("anomaly_score", 9).alias("score"), is_anomaly_label(F.col("label")).alias("anomaly")),
+        "model_id"), "model_id", "left").select(
+        "model_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("anomalies", "others")], "auc")
+
+
+def model_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and UTC day of measurement, the day's scores beside those from before training."""
+    d = ModelData(spark, data_dir, ("observed_at",))
+    trained = d.models.select("model_id", "trained_at")
+    sc = d.scored_lines.join(broadcast_small(trained), "model_id").withColumn("day", _utc_day("observed_at"))
+    early = F.when(F.col("observed_at") < F.col("trained_at"), F.col("anomaly_score"))
+    days = sc.groupBy("model_id", "trained_at", "day").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.avg("anomaly_score").alias("mean_score"),
+        F.avg((F.col("anomaly_score") > ANOMALY_ABOVE).cast("double")).alias("anomaly_share"),
+        F.sum(early).alias("_early_sum"),
+        F.count(early).alias("_early"),
+    )
+    # One row per model and day is left, so the window stays small.
+    model = Window.partitionBy("model_id")
+    earlier = F.sum("_early").over(model)
+    return days.select(
+        "model_id", "day", "points", "mean_score", "anomaly_share",
+        F.when(earlier > 0, F.sum("_early_sum").over(model) / earlier).alias("baseline_score"),
+        (F.col("day") > _utc_day("trained_at")).alias("after_training"),
+    )
+
+
+def _utc_day(moment: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
+
+
 def cross_score_same_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's lines scored by every model whose width matches its non-label fields."""
     d = ModelData(spark, data_dir)

@@ -7,7 +7,7 @@ import math
 import os
 
 TABLES = (
-    "source_files", "file_rows", "detect_requests", "forest_models", "forest_nodes", "bench_runs",
+    "source_files", "file_rows", "detect_requests", "forest_models", "forest_nodes", "bench_runs", "bench_datasets",
     "embeddings", "events", "lineitem", "orders", "customer", "supplier",
 )
 

@@ -47,6 +47,10 @@ JOBS = {
     "score by class": (saved_models.score_by_label, reference_sql.SAVED_MODEL_SCORE_BY_CLASS),
     "score by label": (saved_models.score_stats_by_label, reference_sql.SAVED_MODEL_SCORE_BY_LABEL),
     "cross-width scores": (saved_models.cross_score_same_width, reference_sql.CROSS_WIDTH_SCORES),
+    "throughput": (timings.throughput_report, reference_sql.THROUGHPUT),
+    "throughput by size": (timings.throughput_by_size, reference_sql.THROUGHPUT_BY_SIZE),
+    "detection auc": (saved_models.detection_auc, reference_sql.DETECTION_AUC),
+    "drift by day": (saved_models.model_drift_by_day, reference_sql.DRIFT_BY_DAY),
     "late lines (stream)": (streams.stream_late_lines, reference_sql.LATE_LINES),
     "hourly counts (stream)": (streams.stream_hourly_counts, reference_sql.HOURLY_COUNTS),
     "ingested points (stream)": (streams.stream_ingest_points, reference_sql.INGESTED_POINTS),
