@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -87,12 +88,12 @@ def _writer(folder: str):
                 if out is None or offset >= MAX_FILE_BYTES:
                     if out is not None:
                         out.close()
-                    name, offset = f"{uuid.uuid4().hex}.warc", 0
-                    out = fs.open_output_stream(f"{root}/{name}")
+                    name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = fs.open_output_stream(f"{root}/{name}", compression=None)
                 payload = (html or "").encode()
                 digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
                 revisit = page_id != representative
-                data = record_bytes(page_id, url, payload, digest, representative, revisit)
+                data = gzip.compress(record_bytes(page_id, url, payload, digest, representative, revisit), 3, mtime=0)
                 out.write(data)
                 index.append((name, offset, len(data), page_id, url, digest, "revisit" if revisit else "response"))
                 offset += len(data)
@@ -108,7 +109,7 @@ def _writer(folder: str):
 
 
 def write_archives(pages: DataFrame, folder: str | None = None) -> tuple[DataFrame, str]:
-    """Write one record per row of ``pages`` (page_id, url, html); returns the index and the archives' folder.
+    """Write one record, compressed by itself, per row of ``pages`` (page_id, url, html); returns the index and the archives' folder.
 
     Among equal payloads the page with the largest id is the response and the
     others are revisits that refer to it; rows repeating that id with the same
@@ -152,7 +153,7 @@ def _reader(folder: str):
                 if opened != name:
                     source, opened = fs.open_input_file(f"{root}/{name}"), name
                 data = source.read_at(end - start, start)
-                rows = [parse_record(data[o - start: o - start + n]) for _, o, n in wanted[at:upto]]
+                rows = [parse_record(gzip.decompress(data[o - start: o - start + n])) for _, o, n in wanted[at:upto]]
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 at = upto
 
