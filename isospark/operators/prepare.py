@@ -52,7 +52,9 @@ ASSESSED_COLUMNS = ["request_id", "file_id", "row_id", "line_no", "features", "l
                     "bad_value"]
 
 
-def assess_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
+def assess_lines(
+    lines: DataFrame, requests: DataFrame, source_files: DataFrame, carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Every line of every request's file with the load's verdict, in one pass.
 
     Columns: request_id, file_id, row_id, line_no, features, label, and the
@@ -61,7 +63,8 @@ def assess_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame)
     n_columns, else 'not_numeric' with bad_pos the first chosen position whose
     cell is missing or not a number and bad_value that cell's text. Requests
     on unknown files have no lines. Loading and quarantine both read this one
-    assessment, so each cell is parsed once per request.
+    assessment, so each cell is parsed once per request. ``carried`` names
+    further line columns to keep.
     """
     files = source_files.select("file_id", "n_columns")
     reqs = requests.join(files, "file_id", "inner")
@@ -80,6 +83,7 @@ def assess_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame)
         reason.alias("reason"),
         bad_pos.cast("int").alias("bad_pos"),
         array_cell(F.col("cells"), bad_pos).alias("bad_value"),
+        *carried,
     )
 
 

@@ -23,8 +23,9 @@ from isospark.operators.sampling import shuffle_positions
 from isospark.operators.summaries import feature_ranges as ranges_of
 from isospark.operators.summaries import identical_groups as identical_of
 from isospark.operators.trees import build_trees as grow_trees
-from isospark.runtime import local_frame, stored
+from isospark.runtime import job_output_root, local_frame, stored
 from isospark.sources.lines import dedupe_lines
+from isospark.sources.runs import load_forests, save_forests
 from isospark.sources.tables import read_table
 
 NODE_COLUMNS = ["tree_id", "node_id", "depth", "is_leaf", "split_feature", "split_value", "size"]
@@ -33,9 +34,10 @@ NODE_COLUMNS = ["tree_id", "node_id", "depth", "is_leaf", "split_feature", "spli
 class RequestData:
     """The tables behind request jobs, read once and shared between steps."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, line_columns: tuple[str, ...] = ()):
         self.spark = spark
         self.data_dir = data_dir
+        self.line_columns = line_columns  # carried along with each assessed line
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -50,7 +52,7 @@ class RequestData:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return dedupe_lines(self.table("file_rows"), ("row_id", "file_id", "line_no", "cells"))
+        return dedupe_lines(self.table("file_rows"), ("row_id", "file_id", "line_no", "cells", *self.line_columns))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -64,7 +66,7 @@ class RequestData:
         and the cell parsing run once, and the next job sees lines that have
         arrived since.
         """
-        return stored(prepare.assess_lines(self.lines, self.requests, self.files), "assessed")
+        return stored(prepare.assess_lines(self.lines, self.requests, self.files, self.line_columns), "assessed")
 
     @cached_property
     def points(self) -> DataFrame:
@@ -216,10 +218,12 @@ def build_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An isolation forest per valid request, as node rows."""
+    """An isolation forest per valid request, saved with its parameters; returns the saved node rows."""
     d = RequestData(spark, data_dir)
-    nodes, _ = fit_forests(d.points, d.forest_inputs(), "request_id")
-    return nodes.select("request_id", *NODE_COLUMNS)
+    nodes, params = fit_forests(d.points, d.forest_inputs(), "request_id")
+    path = job_output_root(spark, "forests")
+    save_forests(nodes.select("request_id", *NODE_COLUMNS), params, path)
+    return load_forests(spark, path)[0]
 
 
 def fit_variable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
