@@ -1,11 +1,11 @@
-"""Near-duplicate vectors by spherical-cap filters with product codes, verified by exact cosines."""
+"""Near-duplicate vectors by closest filter directions with product codes, verified by exact cosines."""
 
 from __future__ import annotations
 
 import hashlib
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,39 +16,54 @@ from isospark.llm.groups import by_group, components, spread
 from isospark.runtime import ship_package, stored
 
 MIN_COSINE = 0.98
-# Filters that an average vector exceeds. Vectors at the cosine bound share about three quarters
-# of theirs, so a pair is missed with a probability of a few in a thousand.
-FILTERS_PER_VECTOR = 16
+# Every vector enters its closest filters of several codebooks. Each codebook turns the space at
+# random first, so any pair at the cosine bound has the same chance to share a filter, however the
+# vectors are spread: fewer than one pair in a thousand is missed at 100 million vectors.
+CODEBOOKS = 4
+FILTERS_PER_CODEBOOK = 4
 # Filters grow with the table, so that a filter's share of one label stays small.
 VECTORS_PER_FILTER = 50
 MIN_CODEWORDS = 32
 BLOCK = 1024
 
 
-def codebooks(dimension: int, codewords: int) -> list[np.ndarray]:
-    """Random unit vectors for the two halves of a vector; a filter direction joins one of each."""
+@lru_cache(maxsize=4)
+def codebooks(dimension: int, codewords: int) -> list[list[np.ndarray]]:
+    """For each codebook, unit vectors in two random halves of the space; a filter direction joins one of each.
+
+    Few dimensions hold few directions that are further apart than a linked pair, so they get fewer codewords.
+    """
     rng = np.random.default_rng(dimension)
-    halves = [rng.standard_normal((codewords, n)) for n in (dimension - dimension // 2, dimension // 2)]
-    return [h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-30) for h in halves]
-
-
-def exceeded_filters(unit: np.ndarray, codewords: int) -> tuple[np.ndarray, np.ndarray]:
-    """List decoding: (row, filter) for every filter direction whose cap holds the row's unit vector."""
-    dimension = unit.shape[1]
-    first, second = codebooks(dimension, codewords)
-    a, b = unit[:, : first.shape[1]] @ first.T, unit[:, first.shape[1]:] @ second.T
-    level = NormalDist().inv_cdf(1 - FILTERS_PER_VECTOR / codewords**2) * math.sqrt(2 / dimension)
-    rows, filters, top = [], [], b.max(axis=1, initial=0)
-    for i in range(codewords):
-        near = np.flatnonzero(a[:, i] + top >= level)  # the others exceed no filter with this first half
-        row, j = np.nonzero(b[near] >= (level - a[near, i])[:, None])
-        rows.append(near[row])
-        filters.append(i * codewords + j)
-    # The closest direction always counts, so no vector is without a filter.
-    rows.append(np.arange(len(unit)))
-    filters.append(a.argmax(axis=1) * codewords + (b.argmax(axis=1) if b.shape[1] else 0))
-    both = np.unique(np.stack([np.concatenate(rows), np.concatenate(filters)]), axis=1)
-    return both[0], both[1]
+    codewords = min(codewords, max(FILTERS_PER_CODEBOOK, int(2 ** min(dimension / 2 + 1, 30))))
+    books = []
+    for _ in range(CODEBOOKS):
+        turned = np.linalg.qr(rng.standard_normal((dimension, dimension)))[0]
+        halves = [turned[: dimension - dimension // 2], turned[dimension - dimension // 2:]]
+        drawn = [rng.standard_normal((codewords, len(h))) for h in halves]
+        books.append([x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-30) @ h for x, h in zip(drawn, halves)])
+    return books
+
+
+def _closest(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``n`` largest scores of each row in falling order, and their places."""
+    place = np.argpartition(-scores, n - 1, axis=1)[:, :n]
+    place = np.take_along_axis(place, np.argsort(-np.take_along_axis(scores, place, 1), axis=1), 1)
+    return np.take_along_axis(scores, place, 1), place
+
+
+def closest_filters(unit: np.ndarray, codewords: int) -> np.ndarray:
+    """The filters of each row's unit vector: those whose directions are closest to it in each codebook."""
+    n, found = FILTERS_PER_CODEBOOK, []
+    # The n largest sums of two falling lists lie where this many pairs or fewer are at least as large.
+    rank = np.arange(1, n + 1)
+    i, j = np.nonzero(np.outer(rank, rank) <= n)
+    for book, (first, second) in enumerate(codebooks(unit.shape[1], codewords)):
+        a, a_place = _closest(unit @ first.T, n)
+        b, b_place = _closest(unit @ second.T, n)
+        best = _closest(a[:, i] + b[:, j], n)[1]
+        filters = (book * len(first) + a_place[:, i]) * len(second) + b_place[:, j]
+        found.append(np.take_along_axis(filters, best, 1))
+    return np.concatenate(found, axis=1)
 
 
 def _count_links(node: pa.Table) -> pa.Table | None:
@@ -130,8 +145,8 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 unit = np.frombuffer(b"".join(part.column("unit").to_pylist()), "<f8").reshape(part.num_rows, -1)
-                row, found = exceeded_filters(unit, codewords)
-                own = np.split(found, np.flatnonzero(np.diff(row)) + 1)
+                own = closest_filters(unit, codewords)
+                row, found = np.repeat(np.arange(len(own)), own.shape[1]), own.ravel()
                 rows = part.take(pa.array(row))
                 node = [f"{name}|{size}|{f}" for name, f in zip(rows.column("label").to_pylist(), found.tolist())]
                 yield pa.RecordBatch.from_arrays(

@@ -1,6 +1,7 @@
 """Near-duplicate vectors against all cosines."""
 
 import numpy as np
+import pytest
 
 from isospark.llm import near_vectors as nv
 
@@ -43,5 +44,19 @@ def test_matches_all_cosines_with_high_recall(spark):
             assert r["component_id"] <= min(i, max(links[i]))
 
 
+@pytest.mark.parametrize("dimension, lopsided", [(3, False), (8, False), (16, False), (64, False), (64, True)])
+@pytest.mark.parametrize("codewords", [32, 450, 1400])  # the last two belong to 10 and 100 million vectors
+def test_pairs_at_the_bound_share_a_filter_at_every_table_size(dimension, lopsided, codewords):
+    rng = np.random.default_rng(6)
+    x, across = rng.standard_normal((2, 3000, dimension))
+    if lopsided:
+        x[:, dimension // 2:] = 0
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    across -= (across * x).sum(axis=1, keepdims=True) * x
+    y = 0.98 * x + (1 - 0.98**2) ** 0.5 * across / np.linalg.norm(across, axis=1, keepdims=True)
+    shared = nv.closest_filters(x, codewords)[:, :, None] == nv.closest_filters(y, codewords)[:, None, :]
+    assert shared.any(axis=(1, 2)).mean() >= 0.997
+
+
 def test_empty_table(spark):
     assert nv.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
