@@ -47,16 +47,20 @@ def by_group(df: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None
     return df.repartition(parts, key).sortWithinPartitions(key).mapInArrow(stream, schema)
 
 
-def spread(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+def spread(n: int, linked: Callable[[int, np.ndarray], np.ndarray], most: int | None = None) -> list[tuple[int, int]] | None:
     """Spanning links of ``n`` items: every item is asked once which of the items not reached yet it links to.
 
     Dense groups are reached within a few steps, so their cost is near linear.
+    The result is None if it would take more than ``most`` comparisons.
     """
-    links, rest = [], np.arange(n)
+    links, rest, asked = [], np.arange(n), 0
     while len(rest):
         queue, rest = [int(rest[0])], rest[1:]
         while queue and len(rest):
             at = queue.pop()
+            asked += len(rest)
+            if most is not None and asked > most:
+                return None
             hit = linked(at, rest)
             found, rest = rest[hit], rest[~hit]
             links += [(at, int(j)) for j in found]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isospark.llm.groups import by_group, components, spread
-from isospark.runtime import ship_package, stored
+from isospark.runtime import broadcast_small, ship_package, stored
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 HASHES = 64
-# Independent paths by which a text leaves the root; every later node sends it on by one minwise
-# token. A pair of similarity s still shares one of them at depth d with probability
-# 1 - (1 - s^d)^PATHS: 0.997 at depth 4 for s = 0.85.
+# Minwise tokens by which a text leaves the root, and by which every later node sends it on. Of the
+# pairs with 80% similarity fewer than one in 10,000 then shares no node at depth 4.
 PATHS = 8
+BRANCHES = 2
 # Nodes up to this size are compared exhaustively; larger ones branch, at most this deep.
 NODE_TEXTS = 1_000
 MAX_DEPTH = 4
+# Nodes up to this size are compared too, and need not branch, if that takes no more comparisons a
+# text than in a full small node: so it is when most texts are near copies of each other.
+DENSE_TEXTS = 50_000
 
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, (2, HASHES), np.int64).view(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -87,19 +91,31 @@ def _sketches(docs: DataFrame, id: str, text: str) -> DataFrame:
     return docs.select(id, text).mapInArrow(sketch, f"id {id_type}, n long, set binary, marks binary")
 
 
+def next_nodes(node: np.ndarray, marks: np.ndarray, tokens: int) -> list[np.ndarray]:
+    """The children to which each text goes from its node, one for each of the tokens that the node chooses."""
+    chosen, found = _mix(node * _STEP), []
+    for i in range(tokens):
+        # Different places of the signature, given by the node alone.
+        step = np.uint64(1) + chosen // np.uint64(HASHES) % np.uint64(HASHES - 1)
+        place = (chosen % np.uint64(HASHES) + np.uint64(i) * step) % np.uint64(HASHES)
+        token = marks[np.arange(len(marks)), place.astype(np.int64)].astype(np.uint64)
+        found.append(_mix(_mix(chosen + place) * _STEP + token))
+    return found
+
+
+def first_nodes(marks: np.ndarray) -> list[np.ndarray]:
+    """The node to which each text goes from the root, on every path."""
+    return [next_nodes(np.full(len(marks), path + 1, np.uint64), marks, 1)[0] for path in range(PATHS)]
+
+
 def _branch(rows: DataFrame, roots: bool) -> DataFrame:
-    """Send each text from its node (or from the root, on every path) to the child of the node's chosen token."""
+    """Send each text from the root or from its node to the next nodes."""
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.frombuffer(b"".join(batch.column("marks").to_pylist()), "<u4").reshape(-1, HASHES)
-            starts = ([np.full(len(marks), path + 1, np.uint64) for path in range(PATHS)] if roots
-                      else [batch.column("node").to_numpy().view(np.uint64)])
-            for node in starts:
-                chosen = _mix(node * _STEP)
-                place = chosen % np.uint64(HASHES)  # in the signature, given by the node alone
-                token = marks[np.arange(len(marks)), place.astype(np.int64)].astype(np.uint64)
-                child = _mix(_mix(chosen + place) * _STEP + token)
+            for child in first_nodes(marks) if roots else next_nodes(
+                    batch.column("node").to_numpy().view(np.uint64), marks, BRANCHES):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(child.view(np.int64)), batch.column("set")], names=["node", "set"])
 
@@ -109,24 +125,36 @@ def _branch(rows: DataFrame, roots: bool) -> DataFrame:
 def _candidates(texts: DataFrame, agreement: int) -> DataFrame:
     """Links (a, b) between sets whose signatures agree often enough, spanning each node of the trees."""
 
-    def compare(node: pa.Table) -> pa.Table | None:
+    def compare(node: pa.Table, most_each: int | None) -> pa.Table | None:
         marks = np.frombuffer(b"".join(node["marks"].to_pylist()), "<u4").reshape(-1, HASHES)
-        links = spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= agreement)
+        links = spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= agreement,
+                       most_each and most_each * len(marks))
+        if links is None:  # the node has to branch
+            return pa.table({"node": node["node"][:1], "a": pa.nulls(1, pa.binary()), "b": pa.nulls(1, pa.binary())})
         if not links:
             return None
         a, b = np.array(links).T
-        return pa.table({"a": node["set"].take(pa.array(a)), "b": node["set"].take(pa.array(b))})
+        return pa.table({name: node[column].take(pa.array(i)) for name, column, i in
+                         (("node", "node", a), ("a", "set", a), ("b", "set", b))})
 
     rows, found = _branch(texts, roots=True), None
     for depth in range(1, MAX_DEPTH + 1):
+        last = depth == MAX_DEPTH
         rows = stored(rows, "paths")
         sizes = rows.groupBy("node").count().where("count > 1")
         shared = stored(rows.join(sizes, "node").join(texts.select("set", "marks"), "set"), "nodes")
-        small = shared if depth == MAX_DEPTH else shared.where(F.col("count") <= NODE_TEXTS)
-        links = by_group(small.select("node", "set", "marks"), "node", compare, "a binary, b binary")
+        most = None if last else NODE_TEXTS // 2 + 1
+        fitting = shared if last else shared.where(F.col("count") <= DENSE_TEXTS)
+        compared = stored(by_group(fitting.select("node", "set", "marks"), "node", partial(compare, most_each=most),
+                                   "node long, a binary, b binary"), "candidates")
+        links = compared.where("a is not null").select("a", "b")
         found = links if found is None else found.union(links)
-        large = shared.where(F.col("count") > NODE_TEXTS)
-        if depth == MAX_DEPTH or large.isEmpty():
+        if last:
+            return found.distinct()
+        open_nodes = compared.where("a is null").select("node").union(
+            shared.where(F.col("count") > DENSE_TEXTS).select("node").distinct())
+        large = shared.join(broadcast_small(open_nodes), "node", "left_semi")
+        if large.isEmpty():
             return found.distinct()
         rows = _branch(large, roots=False)
 

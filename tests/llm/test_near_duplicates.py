@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from isospark.llm import near_duplicates as nd
@@ -31,10 +32,11 @@ def plain_components(rows):
     return {(id, len(sets[i]), least[find(i)], id == least[find(i)]) for i, (id, _) in enumerate(rows)}
 
 
-@pytest.mark.parametrize("node_texts", [1000, 5])
-def test_matches_all_pairs(spark, monkeypatch, node_texts):
-    # A small node limit sends the same texts through deeper trees.
+@pytest.mark.parametrize("node_texts, dense_texts", [(1000, 50_000), (5, 5), (5, 50_000)])
+def test_matches_all_pairs(spark, monkeypatch, node_texts, dense_texts):
+    # Small node limits send the same texts through deeper trees.
     monkeypatch.setattr(nd, "NODE_TEXTS", node_texts)
+    monkeypatch.setattr(nd, "DENSE_TEXTS", dense_texts)
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(300))
     # Made-up texts: chains of edits, copies, a passage shared by many, odd white space.
@@ -55,6 +57,20 @@ def test_matches_all_pairs(spark, monkeypatch, node_texts):
     assert out == plain_components(rows)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_similar_signatures_still_meet_in_the_deepest_nodes(similarity):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 1 << 32, (20_000, nd.HASHES), np.uint32)
+    y = np.where(rng.random(x.shape) < similarity, x, ~x)
+    candidates = (x == y).sum(axis=1) >= nd.min_agreement(round(100 * similarity))
+    x, y = x[candidates], y[candidates]
+    ours, theirs = nd.first_nodes(x), nd.first_nodes(y)
+    for _ in range(nd.MAX_DEPTH - 1):
+        ours = [child for node in ours for child in nd.next_nodes(node, x, nd.BRANCHES)]
+        theirs = [child for node in theirs for child in nd.next_nodes(node, y, nd.BRANCHES)]
+    assert np.any([a == b for a, b in zip(ours, theirs)], axis=0).mean() >= 0.9995
+
+
 def test_repeated_and_null_ids_and_empty_table(spark):
     long = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, long), (1, long), (1, "other words"), (None, long), (None, None)], "doc_id long, text string")
