@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, folder: str, capacity: int, id: str = "doc_id"
         for batch in batches:
             taken, rows, kept = [], [], []
             for i, value in enumerate(batch.column(1)):
-                ids = np.append(vocab.ids(value.as_py() or ""), np.uint32(END_OF_TEXT)).astype("<u4")
+                ids = np.append(vocab.ids_with_separators(value.as_py() or ""), np.uint32(END_OF_TEXT)).astype("<u4")
                 for start in range(0, len(ids), capacity):
                     part = ids[start: start + capacity]
                     taken.append(i)

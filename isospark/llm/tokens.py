@@ -11,6 +11,9 @@ import numpy as np
 # The split of byte-level BPE vocabularies: letters, digits and signs, each with one space before.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The vocabularies' own mark between texts; its id follows those of all other tokens.
+SEPARATOR = "<|endoftext|>"
+
 
 class Vocabulary:
     """``ids`` of a whole text, and for each id whether its bytes are no whole characters."""
@@ -20,7 +23,8 @@ class Vocabulary:
 
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={SEPARATOR: max(ranks.values()) + 1})
         self.is_fragment = np.zeros(max(ranks.values()) + 1, bool)
         for token, rank in ranks.items():
             self.is_fragment[rank] = "\ufffd" in token.decode(errors="replace")
@@ -28,6 +32,10 @@ class Vocabulary:
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode_ordinary(text), "<u4")
 
+    def ids_with_separators(self, text: str) -> np.ndarray:
+        """Like ``ids``, but a separator written in the text is one token."""
+        return np.array(self.encoding.encode(text, allowed_special={SEPARATOR}), "<u4")
+
 
 @lru_cache(maxsize=2)
 def vocabulary(folder: str, name: str) -> Vocabulary:

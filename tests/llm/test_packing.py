@@ -34,7 +34,6 @@ def test_pieces_restore_all_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string")
     out = packing.pack_documents(docs, FOLDER, capacity=128, with_ids=True).collect()
     plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     found, windows = {}, {}
     for r in out:
         assert r["length"] == len(r["ids"])
@@ -52,5 +51,11 @@ def test_pieces_restore_all_texts(spark):
     assert len(windows) <= -(-sum(r["length"] for r in out) // 128) + 2
 
 
+def test_separator_in_a_text_is_one_token(spark):
+    # A made-up text that holds the vocabulary's separator.
+    docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
+    assert packing.pack_documents(docs, FOLDER, with_ids=True).first()["ids"] == [64, 50256, 65, 1]
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), FOLDER).collect() == []
