@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isospark.llm import fertility, mixing, near_duplicates, near_vectors, packing, quality, repeats, sharding, url_filter, warc
+from isospark.llm import exact_duplicates, fertility, mixing, near_duplicates, near_vectors, packing, quality, repeats, sharding, url_filter, warc
 from isospark.sources.tables import read_table
 
 SHARDS = 24
@@ -79,6 +79,11 @@ def check_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
     return fertility.apply_rules(docs, tokenizer_dir()).drop("text", "lang")
 
 
+def group_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose texts differ in white space at most and mark the one to keep of each group."""
+    return exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that are nearly the same and mark the one to keep of each group."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
