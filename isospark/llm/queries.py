@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isospark.llm import exact_duplicates, fertility, mixing, near_duplicates, near_vectors, packing, quality, repeats, sharding, url_filter, warc
+from isospark.llm import alignment, exact_duplicates, fertility, mixing, near_duplicates, near_vectors, packing, quality
+from isospark.llm import repeats, sharding, url_filter, warc
 from isospark.sources.tables import read_table
 
 SHARDS = 24
@@ -73,6 +74,11 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir())
 
 
+def align_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two vocabularies' tokens in every document and measure how far the links agree with all documents."""
+    return alignment.measure_alignment(read_table(spark, data_dir, "documents"), tokenizer_dir())
+
+
 def check_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep those whose tokens fit their language."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

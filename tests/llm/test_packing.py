@@ -57,5 +57,15 @@ def test_separator_in_a_text_is_one_token(spark):
     assert packing.pack_documents(docs, FOLDER, with_ids=True).first()["ids"] == [64, 50256, 65, 1]
 
 
+def test_very_long_white_space(spark):
+    # Made-up texts with blanks that no pattern can match at once.
+    texts = [" " * 1_000_000 + "a", "x" + "\n" * 20_000 + "\ty", " " * 20_000 + "<|endoftext|>" + "\u3000" * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = packing.pack_documents(docs, FOLDER, capacity=1 << 21, with_ids=True).collect()
+    plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert {r["doc_id"]: r["ids"] for r in out} == {
+        i: plain.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), FOLDER).collect() == []
