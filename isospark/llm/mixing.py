@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
 
     shuffled = F.xxhash64("_key", F.lit(seed), F.lit(-1))
     running = running_total(sized, F.col("_tokens"), shuffled, ["_key"], "_before", F.col("_source"))
-    # The partial pass ends at the first document that starts beyond the budget.
+    # The partial pass ends at the first document that starts beyond the budget, if there is one.
     ends = (
         running.join(plan, "_source").where(F.col("_before") >= F.col("_rest"))
         .groupBy("_source").agg(F.min(F.struct("_before", _unsigned(shuffled).alias("u"))).alias("_end"))
@@ -98,7 +98,7 @@ def mix_sources(docs: DataFrame, source: str = "source", tokens: Column | None =
     dealt = (
         docs.withColumns({"_source": group, "_key": key})
         .join(F.broadcast(passes), "_source")
-        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_whole") - F.when(last < F.col("_end"), 0).otherwise(1))))
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("_whole") - F.when(F.col("_end").isNull() | (last < F.col("_end")), 0).otherwise(1))))
     )
     place = F.when(F.col("pass") == F.col("_whole"), last).otherwise(_unsigned(F.xxhash64("_key", F.lit(seed), F.col("pass"))))
     return dealt.withColumn("mix_position", F.least((F.col("pass") + place) / F.col("_repeats"), F.lit(1.0))).select(

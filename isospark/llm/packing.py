@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -67,6 +68,17 @@ def plan_windows(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def spread_steps(counts: dict[int, int]) -> dict[int, int]:
+    """For each length, a step without a common divisor with its count: ranks times the step leave no two neighbours together."""
+    steps = {}
+    for length, n in counts.items():
+        step = max(1, min(int(n * 0.618), (1 << 62) // n))
+        while math.gcd(step, n) > 1:
+            step -= 1
+        steps[length] = step
+    return steps
+
+
 def token_pieces(docs: DataFrame, folder: str, capacity: int, id: str = "doc_id", text: str = "text",
                  with_ids: bool = False) -> DataFrame:
     """Each whole text's ids and an end mark, cut into full windows and one rest."""
@@ -108,11 +120,17 @@ def pack_documents(docs: DataFrame, folder: str, capacity: int = 2048, id: str =
 
     Only the histogram of piece lengths, at most ``capacity`` numbers, reaches
     the driver. Pieces are ranked within their length, in blocks, and the plan
-    turns length and rank into a window and an offset.
+    turns length and rank into a window and an offset. Copies of a text have
+    neighbouring ranks, which are spread out first, so that they rarely share a
+    window.
     """
     pieces = stored(token_pieces(docs, folder, capacity, id, text, with_ids), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = plan_windows(counts, capacity)
+    steps = spread_steps(counts)
+    by_length = np.zeros((2, capacity + 1), np.int64)
+    for length, n in counts.items():
+        by_length[:, length] = steps[length], n
     ranked = running_total(pieces, F.lit(1), F.xxhash64(id, "start", "ids_crc32"), [id, "start"], "_rank", F.col("length"))
 
     names = pieces.columns
@@ -122,6 +140,7 @@ def pack_documents(docs: DataFrame, folder: str, capacity: int = 2048, id: str =
         starts = (plan[:, 0] << 50) + plan[:, 1]
         for batch in batches:
             length, rank = (batch.column(n).to_numpy() for n in ("length", "_rank"))
+            rank = rank * by_length[0, length] % by_length[1, length]
             _, first, uses, window, offset = plan[np.searchsorted(starts, (length << 50) + rank, "right") - 1].T
             columns = [batch.column(n) for n in names]
             yield pa.RecordBatch.from_arrays(

@@ -73,13 +73,13 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -50, 50)))
 
 
-def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, penalty: float = 3e-4,
+def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, top_grade: int, penalty: float = 3e-4,
                steps: int = 600, rate: float = 0.1) -> GradeModel:
-    """Maximum likelihood with an L2 penalty, by full-batch Adam steps from zero."""
+    """Maximum likelihood with an L2 penalty, by full-batch Adam steps from zero, for grades from 0 to ``top_grade``."""
     row = np.repeat(np.arange(len(features)), [len(i) for i, _ in features])
     col = np.concatenate([i for i, _ in features])
     val = np.concatenate([v for _, v in features])
-    n, k = len(grades), int(grades.max())
+    n, k = len(grades), top_grade
     centred = (grades - grades.mean()) / max(grades.std(), 1e-9)
     sums = [np.bincount(col, v, BUCKETS) for v in (val * centred[row], val, val * val)]
     telling = (np.abs(sums[0]) > MIN_DEVIATION * np.sqrt(np.maximum(sums[2] - sums[1] ** 2 / n, 1e-9)))[col]
@@ -112,13 +112,14 @@ def fit_grades(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray
     return GradeModel(weights, t[0] + np.concatenate([[0], np.cumsum(np.exp(t[1:]))]))
 
 
-def fit_quality(docs: DataFrame, ratings: DataFrame, id: str = "doc_id", text: str = "text",
+def fit_quality(docs: DataFrame, ratings: DataFrame, top_grade: int, id: str = "doc_id", text: str = "text",
                 max_rated: int = MAX_RATED) -> GradeModel:
-    """Fit on ``ratings`` (the id and an integer ``grade`` from 0 up).
+    """Fit on ``ratings`` (the id and an integer ``grade`` from 0 to ``top_grade``).
 
     Null grades are left out, and a document rated more than once takes its
     lowest grade. At most ``max_rated`` documents are used. Features are built on
-    the executors; every grade up to the highest should occur.
+    the executors. Grades that no document has become improbable. Without any
+    rated document the model gives every text the top grade, so none is dropped.
     """
     ship_package(docs.sparkSession)
     rated = (ratings.where("grade is not null").groupBy(id).agg(F.min("grade").alias("_grade"))
@@ -136,9 +137,9 @@ def fit_quality(docs: DataFrame, ratings: DataFrame, id: str = "doc_id", text: s
     sample = docs.select(id, text).join(F.broadcast(rated), id).select(F.col("_grade").cast("int").alias("grade"), text)
     table = sample.mapInArrow(features, "grade int, i array<int>, v array<float>").toArrow()
     if not table.num_rows:
-        raise ValueError("no document has a rating")
+        return GradeModel(np.zeros(BUCKETS, np.float32), np.full(top_grade, -np.inf))
     pairs = zip(*([x.values.to_numpy() for x in table.column(n)] for n in ("i", "v")))
-    return fit_grades(list(pairs), table.column("grade").to_numpy())
+    return fit_grades(list(pairs), table.column("grade").to_numpy(), top_grade)
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, wanted_grade: int, text: str = "text",

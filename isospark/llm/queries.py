@@ -45,7 +45,7 @@ def rated_quality(labels: DataFrame) -> DataFrame:
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document with a model fitted on the rated ones, and mark those to keep."""
     docs = read_table(spark, data_dir, "documents")
-    model = quality.fit_quality(docs, rated_quality(read_table(spark, data_dir, "labels")))
+    model = quality.fit_quality(docs, rated_quality(read_table(spark, data_dir, "labels")), top_grade=2)
     return quality.grade_documents(docs, model, wanted_grade=2).select(
         "doc_id", "expected_grade", "tail_probability", "kept")
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isospark.llm.groups import by_group
+from isospark.operators.indexing import dense_index
 from isospark.runtime import ship_package, stored
 
 PASSAGE = 100
@@ -285,13 +286,21 @@ def cut_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
     divides) to the columns of ``docs``, replacing those of the same names.
 
     ``id`` is a whole number. Null texts are empty; a null id comes after all
-    others. Rows that share an id count as one place, so copies under one id do
-    not remove each other. An empty table gives an empty result.
+    others. Different texts under one id are ordered by a hash; copies under one
+    id count as one place, so they do not remove each other. An empty table
+    gives an empty result.
     """
     ship_package(docs.sparkSession)
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     docs = docs.drop(*added)
+    columns = docs.columns
     number = F.coalesce(F.col(id).cast("long"), F.lit((1 << 63) - 1))
+    if not docs.groupBy(number).count().where("count > 1").isEmpty():
+        # Spans are matched by number, so every text needs its own.
+        digest = F.md5(F.coalesce(text, F.lit("")))
+        places = dense_index(docs.select(number.alias("_id"), digest.alias("_digest")).distinct(), [], ["_id", "_digest"], "_place")
+        docs = docs.join(places, (number == F.col("_id")) & (digest == F.col("_digest"))).drop("_id", "_digest")
+        number = F.col("_place")
     texts = docs.select(number.alias("id"), F.col(text).alias("text"))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = sorted_runs(texts, _repeated_slots(texts), parts)
@@ -315,4 +324,4 @@ def cut_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
         return pd.DataFrame(rows, columns=added)
 
     joined = docs.withColumn("_id", number).join(spans.withColumnRenamed("id", "_id"), "_id", "left")
-    return joined.withColumn("_cut", cut(F.col(text), "_first", "_last")).select(*docs.columns, "_cut.*")
+    return joined.withColumn("_cut", cut(F.col(text), "_first", "_last")).select(*columns, "_cut.*")

@@ -38,5 +38,12 @@ def test_rows_realise_the_weights(spark):
     assert first == pytest.approx(450, abs=60)
 
 
+def test_source_of_one_long_document_gets_its_partial_pass(spark):
+    rows = [(i, "big", "w " * 10) for i in range(10)] + [(10, "one", "w " * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    out = mixing.mix_sources(docs, max_repeats=1.5).collect()
+    assert sum(r["source"] == "one" for r in out) == 2
+
+
 def test_empty_table(spark):
     assert mixing.mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []

@@ -67,5 +67,15 @@ def test_very_long_white_space(spark):
         i: plain.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
 
 
+def test_copies_are_packed_apart(spark):
+    texts = [f"{'word ' * (3 + i % 5)}{i}" for i in range(300)]
+    rows = [(i, t) for i, t in enumerate(texts) for _ in range(2)]
+    out = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), FOLDER, capacity=64).collect()
+    places = {}
+    for r in out:
+        places.setdefault(r["doc_id"], []).append(r["sequence_id"])
+    assert sum(len(set(p)) == 1 for p in places.values()) < 15
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), FOLDER).collect() == []

@@ -15,7 +15,7 @@ def test_held_out_accuracy(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     rated = rated_quality(spark.read.parquet(f"{folder}/labels.parquet")).where("grade is not null")
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-    model = quality.fit_quality(docs, rated.where(~held_out))
+    model = quality.fit_quality(docs, rated.where(~held_out), top_grade=2)
     assert (np.diff(model.thresholds) > 0).all()
     out = quality.grade_documents(docs.join(rated.where(held_out), "doc_id"), model, 2).toPandas()
     assert len(out) > 500
@@ -32,9 +32,16 @@ def test_odd_rows(spark):
         [(i, "good text here" if i % 2 else "bad @@ text", 1.0) for i in range(80)] + [(None, None, 1.0), (150, "", 1.0), (151, "word " * 60_000, 1.0)],
         "doc_id long, text string, kept double")
     ratings = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(1, 1), (3, None), (None, 1)], "doc_id long, grade int")
-    out = quality.grade_documents(docs, quality.fit_quality(docs, ratings), 1).collect()
+    out = quality.grade_documents(docs, quality.fit_quality(docs, ratings, 1), 1).collect()
     assert len(out) == 83
     assert all(r["kept"] == bool(r["doc_id"] % 2) for r in out if r["doc_id"] is not None and r["doc_id"] < 80)
     assert quality.grade_documents(docs.limit(0), quality.GradeModel(np.zeros(quality.BUCKETS), np.zeros(1)), 1).collect() == []
-    with pytest.raises(ValueError):
-        quality.fit_quality(docs, ratings.limit(0))
+
+
+@pytest.mark.parametrize("grades, kept", [([0] * 20, False), ([0, 1] * 10, False), ([2] * 20, True), ([], True)])
+def test_grades_that_no_document_has(spark, grades, kept):
+    docs = spark.createDataFrame([(i, f"plain text {i % 2}") for i in range(40)], "doc_id long, text string")
+    ratings = spark.createDataFrame(list(enumerate(grades)), "doc_id long, grade int")
+    out = quality.grade_documents(docs, quality.fit_quality(docs, ratings, top_grade=2), wanted_grade=2).collect()
+    assert [r["kept"] for r in out] == [kept] * 40
+    assert all(0 <= r["expected_grade"] <= 2 for r in out)

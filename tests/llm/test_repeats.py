@@ -58,3 +58,13 @@ def test_rows_that_share_an_id_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "b" * 50 + "c" * 60)] * 2 + [(2, "b" * 50 + "c" * 60)], "doc_id long, text string")
     assert sorted((r["doc_id"], r["n_removed"]) for r in repeats.cut_repeats(docs).collect()) == [(1, 0), (1, 0), (2, 110)]
     assert repeats.cut_repeats(docs.limit(0)).collect() == []
+
+
+def test_different_texts_under_one_id(spark):
+    # Made-up passages; two rows lack an id.
+    shared, short = " ".join(map(str, range(60))), "b"
+    rows = [(1, shared + "x"), (5, short), (5, short + shared), (None, shared), (None, "c" * 400), (None, None)]
+    out = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(out) == len(rows)
+    kept = {r["text"]: r["kept_text"] for r in out}
+    assert kept == {shared + "x": shared + "x", short: short, short + shared: short, shared: "", "c" * 400: "c", None: ""}
