@@ -13,7 +13,7 @@ from isospark.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model grades as good and not toxic."""
-    model = quality.fit_quality(docs, rated_quality(read_table(spark, sf_dir, "labels")))
+    model = quality.fit_quality(docs, rated_quality(read_table(spark, sf_dir, "labels")), top_grade=2)
     return quality.grade_documents(docs, model, wanted_grade=2).where("kept").select(*docs.columns)
 
 
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go in sequences of 2048."""
-    return packing.pack_documents(docs, tokenizer_dir())
+    """Each document's tokens, cut into pieces, and where these go in sequences of 2048."""
+    return packing.pack_documents(docs, tokenizer_dir(), with_ids=True)
 
 
 STAGES = [
