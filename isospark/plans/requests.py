@@ -9,6 +9,7 @@ request is looped over on the driver.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from isospark.operators.sampling import shuffle_positions
 from isospark.operators.summaries import feature_ranges as ranges_of
 from isospark.operators.summaries import identical_groups as identical_of
 from isospark.operators.trees import build_trees as grow_trees
-from isospark.runtime import job_output_root, local_frame, stored
+from isospark.runtime import job_output_root, local_frame, publish, results_root, stored
 from isospark.sources.lines import dedupe_lines
 from isospark.sources.runs import load_forests, save_forests
 from isospark.sources.tables import read_table
@@ -147,8 +148,27 @@ def quarantine_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_request_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered feature points with labels for every valid request."""
-    return RequestData(spark, data_dir).points
+    """Numbered feature points with labels for every valid request, kept as a table for later jobs."""
+    return load_points_job(spark, data_dir, results_root(spark, "request-points"))
+
+
+def load_points_job(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Write all requests' points to ``root``/points, partitioned by request, and rejected lines to ``root``/quarantine.
+
+    Both tables take the place of earlier ones, so a rerun never adds rows
+    twice. Requests without a valid line are reported as failed. Returns the
+    written points.
+    """
+    d = RequestData(spark, data_dir)
+    schema = d.points.schema
+    for name, table, keys in (("points", d.points, ["request_id"]), ("quarantine", d.quarantine, [])):
+        staged = f"{root}/_staged-{uuid.uuid4().hex}"
+        table.write.partitionBy(*keys).parquet(staged)
+        publish(spark, staged, f"{root}/{name}")
+    points = spark.read.schema(schema).parquet(f"{root}/points").select(*schema.names)
+    for r in d.valid.join(points, "request_id", "left_anti").select("request_id").orderBy("request_id").toLocalIterator():
+        print(f"request {r['request_id']} failed: no valid line")
+    return points
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

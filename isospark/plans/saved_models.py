@@ -9,6 +9,7 @@ number those lines per model in line order.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from isospark.operators.indexing import dense_index
 from isospark.operators.integrity import tree_integrity
 from isospark.operators.ranking import rank_by_score, top_n
 from isospark.operators.scoring import anomaly_score, mean_path_lengths, tree_path_lengths
-from isospark.runtime import broadcast_small, job_output_root
+from isospark.runtime import broadcast_small, publish, results_root
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
 from isospark.sources.lines import dedupe_lines
 from isospark.sources.tables import read_table
@@ -172,11 +173,11 @@ def write_score_folders(d: ModelData, ranked: DataFrame, root: str) -> DataFrame
     return lines
 
 
-def scores_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's scored points written as ordered CSV; returns the lines."""
+def scores_csv_sink(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Each model's scored points written as ordered CSV under ``output_root``, in place of earlier ones; returns the lines."""
     d = ModelData(spark, data_dir)
     ranked = rank_by_score(d.scored, ["model_id"], "anomaly_score", "point_id", "position")
-    root = job_output_root(spark, "scores-csv")
+    root = output_root or results_root(spark, "scores-csv")
     lines = write_score_folders(d, ranked, root)
     return lines.select("model_id", "position", "line")
 
@@ -326,21 +327,25 @@ def score_saved_model_job(spark: SparkSession, data_dir: str, output_root: str |
     """Whole scoring job for every saved model.
 
     Checks tree integrity first and reports faulty trees, drops replayed
-    deliveries, reports how many lines each model rejects, writes one ranked
-    CSV folder per model (overwriting) and prints each model's top 10.
-    Returns the ranked rows.
+    deliveries, writes the lines that each model rejects with their reason to
+    ``quarantine`` and counts them, writes one ranked CSV folder per model and
+    prints each model's top 10. All output lies under ``output_root`` and takes
+    the place of earlier output. Returns the ranked rows.
     """
+    root = output_root or results_root(spark, "saved-model-scores")
     d = ModelData(spark, data_dir)
     faults = tree_integrity(d.models, d.nodes).where(~F.col("ok")).select("model_id", "tree_id").collect()
     for row in faults:
         print(f"model {row['model_id']}: tree {row['tree_id']} failed the integrity check")
-    per_file = d.lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = per_file.join(d.models.select("model_id", "file_id"), "file_id").select("model_id", "lines")
-    kept = d.model_lines.groupBy("model_id").agg(F.count(F.lit(1)).alias("valid"))
-    for r in total.join(kept, "model_id", "left").collect():
-        print(f"model {r['model_id']}: {r['lines'] - (r['valid'] or 0)} of {r['lines']} lines rejected")
+    wanted = d.models.join(d.files.select("file_id", "label_pos"), "file_id").withColumnRenamed("model_id", "request_id")
+    rejected = prepare.quarantine_lines(d.lines, wanted, d.files).withColumnRenamed("request_id", "model_id")
+    staged = f"{root}/_staged-{uuid.uuid4().hex}"
+    rejected.write.parquet(staged)
+    publish(spark, staged, f"{root}/quarantine")
+    reasons = spark.read.schema(rejected.schema).parquet(f"{root}/quarantine").groupBy("model_id", "reason").count()
+    for r in reasons.orderBy("model_id", "reason").toLocalIterator():
+        print(f"model {r['model_id']}: {r['count']} lines rejected for {r['reason']}")
     ranked = rank_by_score(d.scored, ["model_id"], "anomaly_score", "point_id", "rank")
-    root = output_root or job_output_root(spark, "saved-model-scores")
     write_score_folders(d, ranked.withColumnRenamed("rank", "position"), root)
     result = ranked.select("model_id", "rank", "point_id", "label", "avg_path_length", "anomaly_score")
     for r in result.where(F.col("rank") <= 10).orderBy("model_id", "rank").collect():

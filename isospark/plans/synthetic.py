@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.plans.requests import RequestData
-from isospark.runtime import job_output_root
+from isospark.runtime import job_output_root, results_root
 from isospark.sources.csv_points import read_csv_points, write_points_csv
 from isospark.sources.synthetic import generate, spec_frame
 from isospark.sources.tables import read_table
@@ -182,8 +182,12 @@ def generated_csv_roundtrip(spark: SparkSession, data_dir: str, file_id: int | N
 
 
 def points_csv_sink(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Each valid request's points written as CSV under its output path."""
+    """Each valid request's points written as a CSV folder at its output path, in place of an earlier one.
+
+    Relative paths lie under ``output_root``, by default this job's results folder.
+    """
     d = RequestData(spark, data_dir)
-    root = output_root or job_output_root(spark, "points-csv")
-    lines = write_points_csv(d.points, "request_id", "point_id", f"{root}/_by_request")
+    root = output_root or results_root(spark, "points-csv")
+    paths = {r["request_id"]: r["output_path"] for r in d.valid.select("request_id", "output_path").collect()}
+    lines = write_points_csv(d.points, "request_id", "point_id", root, paths)
     return lines.select("request_id", "point_id", "line")

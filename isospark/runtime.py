@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,13 @@ def job_output_root(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def results_root(spark: SparkSession, job: str) -> str:
+    """The folder that keeps a job's results from one run to the next, beside the checkpoints unless
+    ``spark.isospark.output.dir`` names another place."""
+    base = spark.conf.get("spark.isospark.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/isospark-results"
+    return f"{base.rstrip('/')}/{job}"
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -127,6 +135,26 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, t))
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Put the finished folder ``staged`` in the place of ``target``.
+
+    Nothing is deleted: an earlier folder stays beside the new one under a
+    name that starts with "_replaced", which Spark's readers pass over.
+    """
+    target = target.rstrip("/")
+    if path_exists(spark, target):
+        parent, _, name = target.rpartition("/")
+        rename_path(spark, target, f"{parent}/_replaced-{time.time_ns():020d}-{name}")
+    if not rename_path(spark, staged, target):
+        raise OSError(f"could not move {staged} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``, whose name is all it says."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.create(p).close()
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is missing)."""
     fs, p = _hadoop_fs(spark, path)
@@ -156,6 +184,11 @@ def work_folder(spark: SparkSession) -> str:
 def _delete_work_folder(spark: SparkSession, folder: str) -> None:
     if spark.sparkContext._jsc is None:
         return
+    delete_own(spark, folder)
+
+
+def delete_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process made; never one that a caller, a setting or the data names."""
     fs, p = _hadoop_fs(spark, folder)
     fs.delete(p, True)
 

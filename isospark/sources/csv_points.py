@@ -83,8 +83,8 @@ def feature_header(d: Column) -> Column:
     return F.concat(F.array_join(names, ","), F.lit(",label"))
 
 
-def write_points_csv(points: DataFrame, key: str, order: str, root: str) -> DataFrame:
-    """Write points (key, order, features, label) as one CSV folder per key.
+def write_points_csv(points: DataFrame, key: str, order: str, root: str, paths: dict | None = None) -> DataFrame:
+    """Write points (key, order, features, label) as one CSV folder per key, at ``paths`` where given.
 
     Returns (key, order, line) for the written data lines.
     """
@@ -92,5 +92,5 @@ def write_points_csv(points: DataFrame, key: str, order: str, root: str) -> Data
     widths = points.groupBy(key).agg(F.max(F.size("features")).alias("_d"))
     headers = widths.select(key, feature_header(F.col("_d")).alias("line"))
     positioned = lines.select(key, (F.col(order) + 1).alias("position"), "line")
-    write_ordered_folders(positioned, key, headers, root)
+    write_ordered_folders(positioned, key, headers, root, paths)
     return lines
