@@ -1,8 +1,9 @@
-"""CSV files with a header, chosen columns by name, any number of files in one plan."""
+"""Labelled feature points from CSV files: fields chosen by name or position, any number of files in one plan."""
 
 from __future__ import annotations
 
-from functools import reduce
+import csv
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,67 +12,99 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from isospark.operators.indexing import dense_index
 from isospark.operators.prepare import assemble_features, attach_label, drop_invalid_rows
-from isospark.runtime import local_frame, stored
-
-_PLACE = ["_file", "_block", "_seq"]
+from isospark.runtime import broadcast_small, local_frame
+from isospark.sources.csv_records import PLACE, read_records, split_fields
 
 
 class CsvFile(NamedTuple):
-    """A file, or a folder of parts whose first one begins with the header."""
+    """Fields to take from a file, or from a folder of parts whose first one begins with the header.
+
+    Features and label are column names or positions from 0; a null or negative
+    label position means that there is none. ``file_id`` marks the points, so
+    several entries may read one path.
+    """
 
     file_id: int
     path: str
-    features: list[str]
-    label: str | None = None
+    features: list[str | int]
+    label: str | int | None = None
+    header: bool = True
 
 
-def _records(spark: SparkSession, file: CsvFile, multi_line: bool) -> DataFrame:
-    raw = spark.read.csv(file.path, header=False, mode="FAILFAST", escape='"', multiLine=multi_line,
-                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return raw.select(
-        F.lit(file.file_id).cast("long").alias("file_id"), F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"),
-        F.array(*[F.col(f"`{c}`") for c in raw.columns]).alias("cells"))
+_CHOSEN = StructType([
+    StructField("file_id", LongType()), StructField("path_no", IntegerType()),
+    StructField("feature_names", ArrayType(StringType())), StructField("feature_pos", ArrayType(IntegerType())),
+    StructField("label_pos", IntegerType()), StructField("_head_file", StringType()),
+    StructField("_head_block", LongType()), StructField("_head_seq", LongType())])
 
 
-def scan_csv(spark: SparkSession, files: list[CsvFile], multi_line: bool = True) -> DataFrame:
-    """Numbered points of each file: file_id, point_id, feature_names, features, label.
+def _first_fields(record: str) -> list[str]:
+    csv.field_size_limit(sys.maxsize)
+    return next(csv.reader([record.removeprefix("﻿")]))
 
-    A record is kept if all chosen features are finite numbers; ``point_id``
-    numbers those from 0 in file order. Labels keep every character; an empty
-    field is ''. ``multi_line`` allows line breaks inside quoted fields, for
-    which one task has to read each part file whole; without it, large files
-    are split. A missing path, an unknown column name or a record with another
-    field count fails the load. A file without valid records gives no rows.
+
+def read_fields(spark: SparkSession, files: list[CsvFile], strict: bool = True) -> DataFrame:
+    """Every record of each file with its chosen features, null where a field is no number, and its label.
+
+    Columns: file_id, the record's place, feature_names, features and label.
     """
-    records = stored(reduce(DataFrame.unionByName, [_records(spark, f, multi_line) for f in files]), "csv-records")
-    place = F.struct(*_PLACE)
-    heads = {r["file_id"]: r for r in records.groupBy("file_id").agg(
-        F.min(place).alias("first"), F.min_by("cells", place).alias("names")).collect()}
+    paths = list(dict.fromkeys(f.path for f in files))
+    records = read_records(spark, paths)
+    place = F.struct(*PLACE)
+    firsts = {r["path_no"]: r for r in records.groupBy("path_no").agg(
+        F.min(place).alias("place"), F.min_by("record", place).alias("record")).collect()}
+    widths = {n: len(_first_fields(r["record"].removesuffix("\r"))) for n, r in firsts.items()}
     chosen = []
     for f in files:
-        if f.file_id not in heads:
+        number = paths.index(f.path)
+        if number not in firsts:
             continue
-        names, first = heads[f.file_id]["names"], heads[f.file_id]["first"]
-        missing = [c for c in [*f.features, *([f.label] if f.label else [])] if c not in names]
-        if missing:
-            raise ValueError(f"{f.path} has no column {missing[0]!r}")
-        chosen.append((f.file_id, f.features, [names.index(c) for c in f.features],
-                       names.index(f.label) if f.label else None, *first))
-    schema = StructType([
-        StructField("file_id", LongType()), StructField("feature_names", ArrayType(StringType())),
-        StructField("feature_pos", ArrayType(IntegerType())), StructField("label_pos", IntegerType()),
-        StructField("_head_file", StringType()), StructField("_head_block", LongType()), StructField("_head_seq", LongType())])
-    header = (F.col("_file") == F.col("_head_file")) & (F.col("_block") == F.col("_head_block")) & (F.col("_seq") == F.col("_head_seq"))
-    lines = records.join(F.broadcast(local_frame(spark, chosen, schema)), "file_id").where(~header)
-    points = drop_invalid_rows(attach_label(assemble_features(lines)))
-    return dense_index(points.select("file_id", *_PLACE, "feature_names", "features", "label"), ["file_id"], _PLACE,
-                       "point_id", keep_input=False).select("file_id", "point_id", "feature_names", "features", "label")
-
-
-def scan_csv_file(spark: SparkSession, path: str, features: list[str], label: str | None = None) -> DataFrame:
+        names = _first_fields(firsts[number]["record"].removesuffix("\r")) if f.header else []
+        positions = []
+        for field in [*f.features, f.label]:
+            if isinstance(field, str):
+                if field not in names:
+                    raise ValueError(f"{f.path} has no column {field!r}")
+                field = names.index(field)
+            positions.append(field)
+        *features, label = positions
+        if strict and any(not 0 <= p < widths[number] for p in features):
+            raise ValueError(f"{f.path} has {widths[number]} fields, not all of {features}")
+        titles = [names[p] if 0 <= p < len(names) else f"feature_{i}" for i, p in enumerate(features)]
+        chosen.append((f.file_id, number, titles, features, label, *(firsts[number]["place"] if f.header else (None,) * 3)))
+    if not strict:  # broken first lines must not hide fields of the others
+        for _, number, _, features, label, *_ in chosen:
+            widths[number] = max(widths[number], *[p + 1 for p in features], (label or 0) + 1)
+    shapes = [(n, widths[n], r["record"].endswith("\r")) for n, r in firsts.items()]
+    lines = split_fields(records, shapes, strict).join(broadcast_small(local_frame(spark, chosen, _CHOSEN)), "path_no")
+    header = F.coalesce((F.col("_file") == F.col("_head_file")) & (F.col("_block") == F.col("_head_block"))
+                        & (F.col("_seq") == F.col("_head_seq")), F.lit(False))
+    return attach_label(assemble_features(lines.where(~header))).select(
+        "file_id", *PLACE, "feature_names", "features", "label")
+
+
+def number_points(fields: DataFrame) -> DataFrame:
+    """The records of ``read_fields`` whose features are all numbers, with ``point_id`` from 0 in file order."""
+    return dense_index(drop_invalid_rows(fields), ["file_id"], PLACE, "point_id", keep_input=False).select(
+        "file_id", "point_id", "feature_names", "features", "label")
+
+
+def scan_csv(spark: SparkSession, files: list[CsvFile], strict: bool = True) -> DataFrame:
+    """Numbered points of each file: file_id, point_id, feature_names, features, label.
+
+    A record is kept if all chosen features are finite numbers; ``point_id``
+    numbers those from 0 in file order. Labels keep every character; an empty
+    or missing field is ''. A missing path or an unknown column name fails the
+    load, and so does a record with another field count than the first one,
+    unless ``strict`` is off. A file without valid records gives no rows.
+    """
+    return number_points(read_fields(spark, files, strict))
+
+
+def scan_csv_file(spark: SparkSession, path: str, features: list[str | int], label: str | int | None = None,
+                  header: bool = True, strict: bool = True) -> DataFrame:
     """Points of one file (see ``scan_csv``); fails when no record is valid."""
-    points = scan_csv(spark, [CsvFile(0, path, features, label)]).drop("file_id")
+    points = scan_csv(spark, [CsvFile(0, path, features, label, header)], strict).drop("file_id")
     if points.isEmpty():
         raise ValueError(f"no valid rows in {path}")
     return points
