@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from isospark.plans import detect, requests, saved_models, synthetic
+from isospark.plans import csv_detection, detect, requests, saved_models, synthetic
 
 WHEN = datetime.datetime(2026, 3, 1)
 
@@ -67,6 +67,23 @@ def test_detection_resumes_replaces_and_returns_all_rows(spark, tmp_path, capsys
     assert len(lines_of(root / "results/seven")) == 47
 
 
+def test_detection_by_position(spark, tmp_path, capsys):
+    (tmp_path / "headed.csv").write_text("x,y,label\n" + "".join(f"{i % 7},{i % 5},normal\n" for i in range(40)) + "900,-900,bad,\nn/a,1,\n")
+    (tmp_path / "plain.csv").write_text("?,1\n")
+    asked = [(1, "headed.csv", True, [1, 0], 2, "one"), (2, "headed.csv", True, [0], -1, "two"), (3, "plain.csv", False, [0], None, "three")]
+    wanted = spark.createDataFrame([(k, f"{tmp_path}/{p}", h, f, l, 20, 16, 5, 1, o) for k, p, h, f, l, o in asked], (
+        "request_id long, path string, has_header boolean, feature_pos array<int>, label_pos int, num_trees int, sample_size int, "
+        "seed long, top_n int, output_path string"))
+    rows = csv_detection.detect_by_position(spark, wanted, str(tmp_path / "out")).collect()
+    top = {r["request_id"]: (r["point_id"], r["label"]) for r in rows if r["in_top"]}
+    assert top == {1: (40, "bad"), 2: (40, "")} and len(rows) == 82
+    assert len(lines_of(tmp_path / "out/one")) == 42
+    printed = capsys.readouterr().out
+    assert "request 1: 1 of 42 lines skipped" in printed and "request 3 failed: no valid line" in printed
+    with pytest.raises(Exception):
+        csv_detection.detect_by_position(spark, wanted, str(tmp_path / "out"), strict=True)
+
+
 def test_loading_and_sinks_replace_their_output(spark, tmp_path, capsys):
     root = tmp_path / "out"
     for extra in (3, 0):
