@@ -1,31 +1,43 @@
 """Scoring rows against fitted or saved forests.
 
-The forests are compiled into flat arrays (feature, threshold, child indexes
-and each node's path contribution depth + c(size)) and broadcast in blocks of
-trees of at most ``MAX_BROADCAST_NODES`` nodes. Scoring is then a narrow map:
-an Arrow-batched UDF walks every row of a batch down all trees of its forest
-at once with NumPy, so no shuffle is needed and the input keeps its
-partitioning. Each block adds to a running total in tree order, so the number
-of blocks does not change a single bit of the scores.
+A forest is compiled into flat arrays (feature, threshold, child indexes and
+each node's path contribution depth + c(size)), and every row of an Arrow batch
+walks down all of its trees at once with NumPy. Path lengths are added in tree
+order, so both ways to bring rows and forests together give the same bits:
+
+* forests of at most ``MAX_BROADCAST_NODES`` nodes in all are sent to every
+  task, and the scored rows stay where they are;
+* more are dealt to tasks by forest together with their rows, and a forest with
+  many rows goes to several tasks, each with its own share of them, so that a
+  task holds one forest at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, StructField, StructType
 
 from isospark.functions.pathlen import c_array
-from isospark.runtime import ship_package, stored
+from isospark.runtime import broadcast_small, ship_package, stored
 
-# Largest node count broadcast to executors in one piece (about 40 bytes each).
+# Largest node count broadcast to executors (about 40 bytes each).
 MAX_BROADCAST_NODES = 4_000_000
 
+# Rows of one forest that a task takes at once beyond that, and how many of them walk down the trees together.
+ROWS_PER_GROUP = 50_000
+WALKED_AT_ONCE = 5_000
+
+NODE_COLUMNS = ["tree_id", "node_id", "depth", "is_leaf", "split_feature", "split_value", "size"]
+
 
 @dataclass
 class CompiledForest:
@@ -142,12 +154,14 @@ def compile_forests(nodes: DataFrame, models: DataFrame, key: str) -> dict:
         cols[name] = np.asarray(
             node_tab.column(name).cast(pa.float64()).fill_null(float("nan")).to_numpy(zero_copy_only=False)
         )
+    order = np.argsort(cols["k"], kind="stable")
+    cols = {name: values[order] for name, values in cols.items()}
     keys = cols["k"].astype(np.int64)
     out = {}
     for k, t, w in zip(
         model_tab.column("k").to_pylist(), model_tab.column("num_trees").to_pylist(), model_tab.column("width").to_pylist()
     ):
-        sel = keys == k
+        sel = slice(*np.searchsorted(keys, [k, k + 1]))
         out[int(k)] = compile_forest(
             cols["tree_id"][sel],
             cols["node_id"][sel],
@@ -183,73 +197,61 @@ def _batch_rows(keys: pa.Array, feats: pa.Array, forests: dict):
         yield forest, pos, x
 
 
-def _add_paths_udf(bc, last: bool):
-    """Adds the path lengths of a block's trees to a running total; the last block turns it into the mean."""
-
-    @arrow_udf("double")
-    def add_paths(keys: pa.Array, feats: pa.Array, totals: pa.Array) -> pa.Array:
-        forests = bc.value
-        out = np.array(totals.fill_null(0.0).to_numpy(zero_copy_only=False))
-        valid = np.zeros(len(keys), dtype=bool)
-        for forest, pos, x in _batch_rows(keys, feats, forests):
-            valid[pos] = True
-            total = out[pos]
-            if forest.node_id.size:
-                paths = forest.path_lengths(forest.walk(x))
-                for t in range(forest.num_trees):
-                    total += paths[:, t]
-            out[pos] = total / max(forest.num_trees, 1) if last else total
-        return pa.array(out, mask=~valid)
-
-    return add_paths
+def _mean_paths(keys: pa.Array, feats: pa.Array, forests: dict) -> pa.Array:
+    """The mean path length of each row; null where its vector does not fit its forest."""
+    out = np.zeros(len(keys))
+    valid = np.zeros(len(keys), dtype=bool)
+    for forest, pos, x in _batch_rows(keys, feats, forests):
+        valid[pos] = True
+        if forest.node_id.size:
+            paths = forest.path_lengths(forest.walk(x))
+            total = np.zeros(len(pos))
+            for t in range(forest.num_trees):
+                total += paths[:, t]
+            out[pos] = total / max(forest.num_trees, 1)
+    return pa.array(out, mask=~valid)
 
 
 _PATH_TYPE = "array<struct<tree_id:int,leaf_node_id:bigint,path_length:double>>"
 
 
-def _tree_paths_udf(bc):
-    struct_type = pa.struct([("tree_id", pa.int32()), ("leaf_node_id", pa.int64()), ("path_length", pa.float64())])
-
-    @arrow_udf(_PATH_TYPE)
-    def tree_paths(keys: pa.Array, feats: pa.Array) -> pa.Array:
-        forests = bc.value
-        n = len(keys)
-        per_row: list = [None] * n
-        for forest, pos, x in _batch_rows(keys, feats, forests):
-            if not forest.node_id.size:
-                continue
-            idx = forest.walk(x)
-            paths = forest.path_lengths(idx)
-            reached = forest.reached_leaf(idx)
-            ids = forest.node_id[np.where(idx >= 0, idx, 0)] if forest.node_id.size else np.zeros(idx.shape, np.int64)
-            leaf = np.where(reached, ids, -1)
-            for j, p in enumerate(pos):
-                per_row[p] = (leaf[j], paths[j])
-        lengths = np.zeros(n, dtype=np.int64)
-        tree_col, leaf_col, path_col = [], [], []
-        for i, item in enumerate(per_row):
-            if item is None:
-                continue
-            leaf, path = item
-            keep = leaf >= 0
-            t_ids = np.nonzero(keep)[0]
-            lengths[i] = t_ids.size
-            tree_col.append(t_ids.astype(np.int32))
-            leaf_col.append(leaf[keep].astype(np.int64))
-            path_col.append(path[keep])
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        values = pa.StructArray.from_arrays(
-            [
-                pa.array(np.concatenate(tree_col) if tree_col else np.zeros(0, np.int32), pa.int32()),
-                pa.array(np.concatenate(leaf_col) if leaf_col else np.zeros(0, np.int64), pa.int64()),
-                pa.array(np.concatenate(path_col) if path_col else np.zeros(0), pa.float64()),
-            ],
-            fields=list(struct_type),
-        )
-        mask = np.array([item is None for item in per_row], dtype=bool)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(mask))
-
-    return tree_paths
+def _tree_paths(keys: pa.Array, feats: pa.Array, forests: dict) -> pa.Array:
+    """The leaf and path length of each row in each tree of its forest."""
+    n = len(keys)
+    per_row: list = [None] * n
+    for forest, pos, x in _batch_rows(keys, feats, forests):
+        if not forest.node_id.size:
+            continue
+        idx = forest.walk(x)
+        paths = forest.path_lengths(idx)
+        reached = forest.reached_leaf(idx)
+        ids = forest.node_id[np.where(idx >= 0, idx, 0)] if forest.node_id.size else np.zeros(idx.shape, np.int64)
+        leaf = np.where(reached, ids, -1)
+        for j, p in enumerate(pos):
+            per_row[p] = (leaf[j], paths[j])
+    lengths = np.zeros(n, dtype=np.int64)
+    tree_col, leaf_col, path_col = [], [], []
+    for i, item in enumerate(per_row):
+        if item is None:
+            continue
+        leaf, path = item
+        keep = leaf >= 0
+        t_ids = np.nonzero(keep)[0]
+        lengths[i] = t_ids.size
+        tree_col.append(t_ids.astype(np.int32))
+        leaf_col.append(leaf[keep].astype(np.int64))
+        path_col.append(path[keep])
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    values = pa.StructArray.from_arrays(
+        [
+            pa.array(np.concatenate(tree_col) if tree_col else np.zeros(0, np.int32), pa.int32()),
+            pa.array(np.concatenate(leaf_col) if leaf_col else np.zeros(0, np.int64), pa.int64()),
+            pa.array(np.concatenate(path_col) if path_col else np.zeros(0), pa.float64()),
+        ],
+        names=["tree_id", "leaf_node_id", "path_length"],
+    )
+    mask = np.array([item is None for item in per_row], dtype=bool)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(mask))
 
 
 def node_counts(nodes: DataFrame, key: str) -> dict[int, int]:
@@ -257,24 +259,46 @@ def node_counts(nodes: DataFrame, key: str) -> dict[int, int]:
     return {int(r[0]): int(r[1]) for r in nodes.groupBy(key).agg(F.count(F.lit(1))).collect()}
 
 
-def _tree_blocks(nodes: DataFrame, key: str, counts: dict[int, int]) -> list[DataFrame]:
-    """The node table in blocks of whole trees, each within the broadcast limit where its first tree is."""
+def _with_paths(points: DataFrame, nodes: DataFrame, models: DataFrame, key: str, features: str, out: str, kind: str,
+                measure: Callable, counts: dict[int, int]) -> DataFrame:
+    """``points`` with ``measure(keys, features, forests)`` of type ``kind`` as column ``out``."""
+    ship_package(points.sparkSession)
     if sum(counts.values()) <= MAX_BROADCAST_NODES:
-        return [nodes]
-    nodes = stored(nodes, "nodes")
-    place = F.struct(F.col(key).cast("long"), F.col("tree_id").cast("long"))
-    starts, total = [], MAX_BROADCAST_NODES
-    for k, tree, n in nodes.groupBy(key, "tree_id").count().orderBy(key, "tree_id").collect():
-        if total + n > MAX_BROADCAST_NODES:
-            starts.append(F.struct(F.lit(k).cast("long"), F.lit(tree).cast("long")))
-            total = 0
-        total += n
-    ends = [place < s for s in starts[1:]] + [F.lit(True)]
-    return [nodes.where((place >= s) & e) for s, e in zip(starts, ends)]
-
-
-def _broadcast_forests(nodes: DataFrame, models: DataFrame, key: str):
-    return nodes.sparkSession.sparkContext.broadcast(compile_forests(nodes, models, key))
+        shared = points.sparkSession.sparkContext.broadcast(compile_forests(nodes, models, key))
+
+        @arrow_udf(kind)
+        def measured(keys: pa.Array, feats: pa.Array) -> pa.Array:
+            return measure(keys, feats, shared.value)
+
+        return points.withColumn(out, measured(F.col(key).cast("long"), F.col(features)))
+
+    forest = F.col(key).cast("long").alias("_forest")
+    shares = stored(points.groupBy(forest).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_GROUP).alias("_shares")), "forest-shares")
+    shapes = shares.join(models.select(forest, "num_trees", F.col("width").alias("_width")), "_forest", "left")
+    dealt = shares.select(F.col("_forest").alias("_of"), F.col("_shares").alias("_among"))
+    rows = points.withColumn("_forest", forest)
+    rows = rows.join(broadcast_small(dealt), rows["_forest"] == dealt["_of"], "left").withColumn(
+        "_share", F.pmod(F.xxhash64(*points.columns), F.coalesce("_among", F.lit(1)))).drop("_of", "_among")
+    trees = nodes.select(forest, *NODE_COLUMNS)
+    # A forest without nodes keeps one row, which says how many trees it has.
+    trees = shapes.join(trees, "_forest", "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shares") - 1)))
+    columns = points.columns
+    schema = StructType([*points.schema.fields, StructField(out, DataType.fromDDL(kind))])
+
+    def score(rows: pa.Table, trees: pa.Table) -> pa.Table:
+        forests = {}
+        if trees.num_rows and trees["num_trees"][0].is_valid:
+            shape = {n: trees[n][0].as_py() for n in ("_forest", "num_trees", "_width")}
+            trees = trees.filter(pc.is_valid(trees["node_id"]))
+            forests[shape["_forest"]] = compile_forest(
+                *[trees[c].cast(pa.float64() if c.startswith("split") else trees[c].type).to_numpy() for c in NODE_COLUMNS],
+                max(shape["num_trees"], 0), shape["_width"] or 0)
+        results = [measure(b.column("_forest"), b.column(features), forests) for b in rows.to_batches(WALKED_AT_ONCE)]
+        target = to_arrow_type(schema[out].dataType)
+        return rows.select(columns).append_column(out, pa.chunked_array([r.cast(target) for r in results], target))
+
+    return rows.groupBy("_forest", "_share").cogroup(trees.groupBy("_forest", "_share")).applyInArrow(score, schema)
 
 
 def mean_path_lengths(
@@ -293,25 +317,16 @@ def mean_path_lengths(
     non-finite value get null; forests with no trees give 0. ``counts`` bounds
     each forest's node rows; when absent the nodes are counted.
     """
-    ship_package(points.sparkSession)
-    blocks = _tree_blocks(nodes, key, node_counts(nodes, key) if counts is None else counts)
-    total = F.lit(0.0)
-    for i, block in enumerate(blocks, 1):
-        add = _add_paths_udf(_broadcast_forests(block, models, key), last=i == len(blocks))
-        total = add(F.col(key).cast("long"), F.col(features), total)
-    return points.withColumn(out, total)
+    counts = node_counts(nodes, key) if counts is None else counts
+    return _with_paths(points, nodes, models, key, features, out, "double", _mean_paths, counts)
 
 
 def tree_path_lengths(
     points: DataFrame, nodes: DataFrame, models: DataFrame, key: str, features: str = "features"
 ) -> DataFrame:
     """One row per input row and tree: tree_id, leaf_node_id, path_length."""
-    ship_package(points.sparkSession)
-    parts = []
-    for block in _tree_blocks(nodes, key, node_counts(nodes, key)):
-        paths = _tree_paths_udf(_broadcast_forests(block, models, key))(F.col(key).cast("long"), F.col(features))
-        parts.append(points.select("*", F.inline(paths)))
-    return reduce(DataFrame.unionByName, parts)
+    with_trees = _with_paths(points, nodes, models, key, features, "_paths", _PATH_TYPE, _tree_paths, node_counts(nodes, key))
+    return with_trees.select(*points.columns, F.inline("_paths"))
 
 
 def anomaly_score(avg_path: Column, c_psi: Column, num_trees: Column | None = None) -> Column:

@@ -33,6 +33,7 @@ RESULT_HEADER = "PointID,AnomalyScore,AvgPathLength,Label"
 RESULT_COLUMNS = "request_id long, point_id long, label string, avg_path_length double, anomaly_score double, rank long, in_top boolean"
 
 # What a request's results depend on, besides its points.
+RESULTS_VERSION = 1  # raised when the same requests and points give other results than before
 PARAMETERS = ["num_trees", "sample_size", "seed", "top_n", "output_path"]
 
 
@@ -109,7 +110,7 @@ def detect_requests(points: DataFrame, requests: DataFrame, root: str, say: Call
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("point_id", "features", "label")).alias("content"))
     todo = {
         r["request_id"]: r for r in requests.join(content, "request_id", "left")
-        .withColumn("fingerprint", F.hex(F.xxhash64(*PARAMETERS, "labelled", "n", "content"))).collect()}
+        .withColumn("fingerprint", F.hex(F.xxhash64(F.lit(RESULTS_VERSION), *PARAMETERS, "labelled", "n", "content"))).collect()}
     before = {} if force else finished_requests(spark, root)
     pending = []
     for k, r in sorted(todo.items()):

@@ -44,7 +44,10 @@ def job_output_root(spark: SparkSession, job: str) -> str:
 def results_root(spark: SparkSession, job: str) -> str:
     """The folder that keeps a job's results from one run to the next, beside the checkpoints unless
     ``spark.isospark.output.dir`` names another place."""
-    base = spark.conf.get("spark.isospark.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/isospark-results"
+    base = spark.conf.get("spark.isospark.output.dir", None)
+    if not base:
+        # Spark keeps its own checkpoints in a new subfolder per application; results outlive it.
+        base = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/") + "/isospark-results"
     return f"{base.rstrip('/')}/{job}"
 
 
