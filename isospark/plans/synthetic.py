@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.plans.requests import RequestData
-from isospark.runtime import job_output_root, results_root
+from isospark.runtime import job_output_root, results_root, stored
 from isospark.sources.csv_points import read_csv_points, write_points_csv
 from isospark.sources.synthetic import generate, spec_frame
 from isospark.sources.tables import read_table
@@ -169,16 +169,25 @@ def generated_detection_quality(spark: SparkSession, data_dir: str, seed: int =
 
 def generated_csv_roundtrip(spark: SparkSession, data_dir: str, file_id: int | None = None, n: int = DEFAULT_N,
                             seed: int = DEFAULT_SEED) -> DataFrame:
-    """Gaussian data written as six-decimal CSV and read back strictly."""
+    """Gaussian data written as six-decimal CSV, read back strictly and compared with what was written.
+
+    Rows are written in the order of their ids, so the n-th line read belongs
+    to row n. A missing row, another label or a value that is off by more than
+    rounding fails the job.
+    """
     data = generate_gaussian(spark, data_dir, file_id, n, seed).withColumn("_set", F.lit(0).cast("long"))
     root = job_output_root(spark, "roundtrip")
     write_points_csv(data, "_set", "row_id", root)
     d = data.select(F.max(F.size("features"))).first()[0] or 0
     back = read_csv_points(spark, f"{root}/_set=0", list(range(d)), d, header=True)
-    return back.select(
-        F.col("point_id").alias("row_id"), F.col("point_id").alias("read_id"),
-        F.col("features").alias("features_read"), F.col("label").alias("label_read"),
-    )
+    met = stored(data.select("row_id", "features", "label").join(
+        back.select(F.col("point_id").alias("read_id"), F.col("features").alias("features_read"), F.col("label").alias("label_read")),
+        F.col("row_id") == F.col("read_id"), "full"), "roundtrip")
+    same = F.forall(F.arrays_zip("features", "features_read"), lambda v: F.abs(v["features"] - v["features_read"]) <= 5.1e-7)
+    lost = met.where(~F.coalesce(same & (F.col("label") == F.col("label_read")), F.lit(False))).count()
+    if lost:
+        raise ValueError(f"{lost} rows differ after writing and reading")
+    return met.select("row_id", "read_id", "features_read", "label_read")
 
 
 def points_csv_sink(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -61,27 +61,29 @@ def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_vectors(events: DataFrame) -> DataFrame:
+    """Each event's id, time and vector [value, hour of ts, props.k]."""
+    k = F.get_json_object(F.col("props"), "$.k").try_cast("double")
+    feats = F.array(F.col("value").cast("double"), F.hour(F.col("ts")).cast("double"), k)
+    return events.select(F.col("event_id").cast("long").alias("point_id"), feats.alias("features"), F.col("ts"))
+
+
 def event_points(events: DataFrame) -> DataFrame:
-    """Event vectors [value, hour of ts, props.k]; events lacking a finite value or k are dropped.
+    """Event vectors; events lacking a finite value or k are dropped.
 
     Repeated event ids keep one deterministic row (the smallest by timestamp,
     value and k).
     """
-    k = F.get_json_object(F.col("props"), "$.k").try_cast("double")
-    feats = F.array(F.col("value").cast("double"), F.hour(F.col("ts")).cast("double"), k)
-    rows = events.select(F.col("event_id").cast("long").alias("point_id"), feats.alias("features"), F.col("ts"))
-    kept = rows.where(finite_vector())
+    kept = event_vectors(events).where(finite_vector())
     return kept.groupBy("point_id").agg(F.min(F.struct("ts", "features"))["features"].alias("features"))
 
 
-def event_outliers(spark: SparkSession, data_dir: str, quiet: bool = True) -> DataFrame:
-    """Unusual events by value, hour of day and the numeric property k."""
+def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusual events by value, hour of day and the numeric property k; prints how many events lack one of them."""
     events = read_table(spark, data_dir, "events")
     points = event_points(events)
-    if not quiet:
-        total = events.select("event_id").distinct().count()
-        kept = points.count()
-        print(f"events dropped for a missing or non-finite value or k: {total - kept}")
+    dropped = event_vectors(events).where(~finite_vector()).count()
+    print(f"events dropped for a missing or non-finite value or k: {dropped}")
     scored, _, _ = score_vectors(points)
     ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
     return ranked.select(F.col("point_id").alias("event_id"), "anomaly_score", F.col("rank").cast("long"))
