@@ -40,7 +40,7 @@ _CHOSEN = StructType([
 
 def _first_fields(record: str) -> list[str]:
     csv.field_size_limit(sys.maxsize)
-    return next(csv.reader([record.removeprefix("﻿")]))
+    return next(csv.reader([record.removeprefix("\ufeff")]))
 
 
 def read_fields(spark: SparkSession, files: list[CsvFile], strict: bool = True) -> DataFrame:
