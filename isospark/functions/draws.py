@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_52 = float(1 << 52)
+# Each turn halves how far a position's law is from uniform.
+SWAP_TURNS = 64
 
 
 def uniform(seed: Column | int, tag: str, *keys: Column | str | int) -> Column:
@@ -25,6 +27,23 @@ def uniform(seed: Column | int, tag: str, *keys: Column | str | int) -> Column:
     return F.shiftrightunsigned(h, 12).cast("double") / F.lit(_TWO_52)
 
 
+def permuted(position: Column, n: Column, seed: Column, *keys: Column) -> Column:
+    """Where a seeded random permutation of 0..n-1 puts ``position``.
+
+    This is the swap-or-not shuffle: each round pairs every position x with
+    (k - x) mod n for a drawn k, and one drawn bit per pair says whether the
+    two change places. It permutes any n exactly, with no list of positions.
+    """
+    n = n.cast("long")
+
+    def swap(x: Column, turn: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(F.lit("pair"), seed, *keys, turn), n) - x, n)
+        change = F.xxhash64(F.lit("swap"), seed, *keys, turn, F.greatest(x, other)) < 0
+        return F.when(change, other).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_TURNS)), position.cast("long"), swap)
+
+
 def _as_long(value: Column | str | int) -> Column:
     if isinstance(value, Column):
         return value.cast("long")

@@ -1,6 +1,10 @@
 """Dense 0-based numbering of rows within groups, without a global window.
 
-A window over a whole group would pull every row of a hot group into one
+Lines that know their place in a file are numbered by blocks of line numbers
+(``number_lines``): counts per block give the offsets, and nothing is sorted
+beyond a block. Rows in any other order go through ``dense_index``.
+
+There, a window over a whole group would pull every row of a hot group into one
 task. Instead rows are range-partitioned on (group, order), sorted inside each
 partition, and tagged with their partition and a per-partition counter. The
 tagged rows are written once to the shared checkpoint folder so the counters
@@ -14,7 +18,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isospark.runtime import stored
+from isospark.runtime import broadcast_small, stored
+
+# A block of line numbers is ranked by one task.
+BLOCK_LINES = 50_000
 
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
@@ -57,3 +64,31 @@ def dense_index(
         .withColumn(name, F.col("_offset") + F.col("_mono") - F.col("_first"))
         .drop("_part", "_mono", "_first", "_offset")
     )
+
+
+def number_lines(
+    lines: DataFrame,
+    key: str,
+    name: str,
+    line: str = "line_no",
+    tie: str = "row_id",
+    wanted: DataFrame | None = None,
+    block_lines: int = BLOCK_LINES,
+) -> DataFrame:
+    """Add ``name``: the 0-based position of each row within its ``key`` by ``line``, then ``tie``.
+
+    ``lines`` is read twice, once for its counts per block of line numbers, so
+    it should be a written table. Rows without a line number come first. With
+    ``wanted`` (a small table with ``key`` and ``line``) only rows of blocks
+    that hold a wanted line are ranked and returned; their positions still
+    count all rows.
+    """
+    block = F.coalesce(F.floor(F.col(line) / F.lit(block_lines)), F.lit(-1 << 62)).alias("_block")
+    before = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lines.select(key, block).groupBy(key, "_block").count().select(
+        key, "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    if wanted is not None:
+        offsets = offsets.join(F.broadcast(wanted.select(key, block).distinct()), [key, "_block"], "left_semi")
+    rows = lines.select("*", block).join(broadcast_small(stored(offsets, "blocks")), [key, "_block"])
+    rank = F.row_number().over(Window.partitionBy(key, "_block").orderBy(line, tie))
+    return rows.withColumn(name, F.col("_offset") + rank - 1).drop("_block", "_offset")

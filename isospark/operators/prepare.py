@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isospark.functions.numbers import array_cell, cell_value
-from isospark.operators.indexing import dense_index
+from isospark.operators.indexing import number_lines
 from isospark.operators.requests import valid_requests
-from isospark.runtime import broadcast_small
+from isospark.runtime import broadcast_small, stored
 
 
 def request_lines(lines: DataFrame, requests: DataFrame, request_cols: list[str]) -> DataFrame:
@@ -87,20 +87,17 @@ def assess_lines(
     )
 
 
-def points_from(assessed: DataFrame, valid_ids: DataFrame, assessed_is_kept: bool = False) -> DataFrame:
-    """Numbered feature points of the valid requests from an assessment.
+def points_from(assessed: DataFrame, valid_ids: DataFrame) -> DataFrame:
+    """Numbered feature points of the valid requests from a written assessment.
 
     Columns: request_id, point_id, row_id, line_no, features, label.
     ``point_id`` is 0..n-1 in line order among the request's kept lines.
-    ``valid_ids`` (request_id) is small and broadcast. ``assessed_is_kept``
-    says the assessment is already persisted, so numbering reads it twice
-    instead of keeping a second copy.
+    ``valid_ids`` (request_id) is small and broadcast.
     """
     kept = assessed.where(F.col("reason").isNull()).join(F.broadcast(valid_ids.select("request_id")), "request_id",
                                                          "left_semi")
     kept = kept.select("request_id", "row_id", "line_no", "features", "label")
-    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id",
-                       keep_input=not assessed_is_kept).select(
+    return number_lines(kept, "request_id", "point_id").select(
         "request_id", "point_id", "row_id", "line_no", "features", "label"
     )
 
@@ -115,7 +112,7 @@ def quarantine_from(assessed: DataFrame) -> DataFrame:
 def load_points(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:
     """Numbered feature points of every valid request (see ``points_from``)."""
     valid = valid_requests(requests, source_files)
-    return points_from(assess_lines(lines, valid, source_files), valid.select("request_id"))
+    return points_from(stored(assess_lines(lines, valid, source_files), "assessed"), valid.select("request_id"))
 
 
 def quarantine_lines(lines: DataFrame, requests: DataFrame, source_files: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Exact uniform sampling without replacement, keyed by seed and point id.
 
-Every (group, draw, point) gets a keyed uniform draw; a draw's sample is the
+``sample_exact`` draws one sample of any size, ``sample_draws`` many of bounded
+size, such as one for each tree of a forest.
+
+For many samples, every (group, draw, point) gets a keyed uniform draw; a draw's sample is the
 k points with the smallest draws, which is an exact uniform sample of
 min(k, n) points, and the samples of different draws are independent.
 
@@ -27,11 +30,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isospark.functions.draws import uniform
-from isospark.runtime import broadcast_small
+from isospark.functions.draws import permuted, uniform
+from isospark.runtime import broadcast_small, stored
 
 MARGIN_SIGMAS = 8.0
 MARGIN_FLOOR = 16.0
+# Points whose draws share a bin when one large sample is drawn.
+BIN_POINTS = 1_000
 
 
 def _threshold(k: Column, n: Column, boost: Column) -> Column:
@@ -142,23 +147,30 @@ def sample_exact(points: DataFrame, params: DataFrame, key: str, id_col: str, pa
     """One exact uniform sample of min(k, n) points per group.
 
     ``params``: key, seed and k. Returns the sampled points' key, id and payload.
+
+    Every point has one draw. A histogram of the draws, in bins of about
+    ``BIN_POINTS`` points, shows the bin that holds a group's k-th smallest;
+    only points up to that bin are shuffled, and no task orders more than a bin.
     """
     sizes = group_sizes(points, key)
-    prm = params.select(key, "seed", "k").join(sizes, key, "inner").withColumn("_one", F.lit(1))
-
-    def size_of(_t: Column) -> Column:
-        return F.least(F.col("k").cast("long"), F.col("n"))
-
-    got = sample_draws(points, prm, key, id_col, "exact", "_one", size_of, payload)
-    return got.drop("draw_id")
+    prm = broadcast_small(stored(params.select(key, "seed", "k").join(sizes, key), "sample-sizes"))
+    draw = uniform(F.col("seed"), "exact", F.col(key), F.col(id_col))
+    drawn = points.select(key, id_col, *payload).join(prm, key).withColumn("_u", draw).withColumn(
+        "_bin", F.floor(F.col("_u") * F.col("n") / F.lit(BIN_POINTS)))
+    before = Window.partitionBy(key).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = drawn.groupBy(key, "_bin").agg(F.count(F.lit(1)).alias("_count"), F.first("k").alias("_k")).withColumn(
+        "_before", F.coalesce(F.sum("_count").over(before), F.lit(0))).where("_before < _k").select(key, "_bin", "_before")
+    place = F.row_number().over(Window.partitionBy(key, "_bin").orderBy("_u", id_col))
+    chosen = drawn.join(broadcast_small(stored(bins, "bins")), [key, "_bin"]).withColumn("_place", F.col("_before") + place)
+    return chosen.where("_place <= k").select(key, id_col, *payload)
 
 
 def shuffle_positions(points: DataFrame, seeds: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Seeded random permutation of each group: adds ``new_position`` 0..n-1."""
-    from isospark.operators.indexing import dense_index
+    """Seeded random permutation of each group: adds ``new_position`` 0..n-1.
 
-    keyed = points.join(broadcast_small(seeds.select(key, "seed")), key, "inner").withColumn(
-        "_u", uniform(F.col("seed"), "shuffle", F.col(key), F.col(id_col))
-    )
-    out = dense_index(keyed, [key], ["_u", id_col], "new_position")
-    return out.drop("_u", "seed")
+    ``id_col`` numbers each group's points from 0. New positions come from
+    arithmetic on that number, so the points are neither shuffled nor sorted.
+    """
+    prm = broadcast_small(stored(seeds.select(key, "seed").join(group_sizes(points, key), key), "shuffle-sizes"))
+    position = permuted(F.col(id_col), F.col("n"), F.col("seed"), F.col(key))
+    return points.join(prm, key).withColumn("new_position", position).drop("seed", "n")

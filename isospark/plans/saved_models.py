@@ -20,11 +20,11 @@ from isospark.functions.labels import is_anomaly_label, label_class
 from isospark.functions.numbers import array_cell, cell_value
 from isospark.functions.pathlen import expected_path_length
 from isospark.operators import prepare, summaries
-from isospark.operators.indexing import dense_index
+from isospark.operators.indexing import number_lines
 from isospark.operators.integrity import tree_integrity
 from isospark.operators.ranking import rank_by_score, top_n
 from isospark.operators.scoring import anomaly_score, mean_path_lengths, tree_path_lengths
-from isospark.runtime import broadcast_small, publish, results_root
+from isospark.runtime import broadcast_small, publish, results_root, stored
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
 from isospark.sources.lines import dedupe_lines
 from isospark.sources.tables import read_table
@@ -89,7 +89,7 @@ class ModelData:
     @cached_property
     def points(self) -> DataFrame:
         """Model lines numbered 0..n-1 per model in line order."""
-        return dense_index(self.model_lines, ["model_id"], ["line_no", "row_id"], "point_id")
+        return number_lines(stored(self.model_lines, "model-lines"), "model_id", "point_id")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -140,9 +140,16 @@ def score_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_anomalies(spark: SparkSession, data_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The N highest-scored points per model, ranked from 1."""
-    ranked = top_n(ModelData(spark, data_dir).scored, ["model_id"], "anomaly_score", "point_id", n)
-    return ranked.select(
+    """The N highest-scored points per model, ranked from 1.
+
+    Lines are ranked by score and place in the file; only those that win are numbered.
+    """
+    d = ModelData(spark, data_dir)
+    lines = stored(d.model_lines, "model-lines")
+    scored = score_lines(lines, d.nodes, d.model_shapes).withColumn("place", F.struct("line_no", "row_id"))
+    winners = stored(top_n(scored, ["model_id"], "anomaly_score", "place", n), "winners")
+    ids = number_lines(lines.select("model_id", "line_no", "row_id"), "model_id", "point_id", wanted=winners)
+    return winners.join(ids.drop("line_no"), ["model_id", "row_id"]).select(
         "model_id", F.col("rank").cast("int"), "point_id", "label", "anomaly_score", "avg_path_length"
     )
 
