@@ -67,6 +67,11 @@ def sample_trees(
     return drawn.withColumnRenamed("draw_id", "tree_id")
 
 
+def largest_sample(fparams_rows, variable: bool = False) -> int:
+    """Upper bound of the rows that any tree samples."""
+    return max((min(int(r["n"]), max(2 * int(r["sample_size"]), 10)) if variable else int(r["psi"] or 0) for r in fparams_rows), default=0)
+
+
 def fit_forests(
     points: DataFrame,
     params: DataFrame,
@@ -89,7 +94,7 @@ def fit_forests(
     samples = sample_trees(points.select(key, id_col, features), local, key, id_col, features, variable)
     grow_in = samples.join(F.broadcast(local.select(key, "seed", "depth_limit")), key, "inner")
     total_trees = sum(max(int(r["num_trees"] or 0), 0) for r in rows if int(r["n"] or 0) > 0)
-    nodes = build_trees(grow_in, key, features, trees=total_trees)
+    nodes = build_trees(grow_in, key, features, trees=total_trees, largest=largest_sample(rows, variable))
     return nodes, local
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isospark.operators import prepare
-from isospark.operators.forest import fit_forests, forest_params
-from isospark.operators.indexing import dense_index
+from isospark.operators.forest import fit_forests, forest_params, largest_sample, sample_trees
+from isospark.operators.indexing import number_lines
 from isospark.operators.requests import request_failures, valid_requests
 from isospark.operators.sampling import sample_exact as exact_sample
 from isospark.operators.sampling import shuffle_positions
@@ -72,7 +72,7 @@ class RequestData:
     @cached_property
     def points(self) -> DataFrame:
         """Numbered points of every valid request, written once and reused."""
-        return prepare.points_from(self.assessed, self.valid.select("request_id"), assessed_is_kept=True)
+        return stored(prepare.points_from(self.assessed, self.valid.select("request_id")), "points")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -117,8 +117,8 @@ def assign_point_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense 0-based ids, in line order, of each request's numeric lines."""
     d = RequestData(spark, data_dir)
     kept = prepare.drop_invalid_rows(prepare.assemble_features(_all_request_lines(d)))
-    kept = kept.select("request_id", "row_id", "line_no")
-    return dense_index(kept, ["request_id"], ["line_no", "row_id"], "point_id").select(
+    kept = stored(kept.select("request_id", "row_id", "line_no"), "numeric-lines")
+    return number_lines(kept, "request_id", "point_id").select(
         "request_id", "point_id", "row_id", "line_no"
     )
 
@@ -207,18 +207,17 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return got.select("request_id", "point_id", "features", "label")
 
 
-def _tree_samples(d: RequestData, variable: bool = False) -> tuple[DataFrame, DataFrame]:
-    from isospark.operators.forest import sample_trees
-
+def _tree_samples(d: RequestData) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of every tree, the forests' parameters and the size of the largest sample."""
     fparams = forest_params(d.points, d.forest_inputs(), "request_id")
-    local = local_frame(d.spark, fparams.collect(), fparams.schema)
-    samples = sample_trees(d.points, local, "request_id", "point_id", "features", variable)
-    return samples, local
+    rows = fparams.collect()
+    local = local_frame(d.spark, rows, fparams.schema)
+    return sample_trees(d.points, local, "request_id", "point_id", "features"), local, largest_sample(rows)
 
 
 def sample_per_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sample of min(sample_size, n) distinct points per tree and request."""
-    samples, _ = _tree_samples(RequestData(spark, data_dir))
+    samples, _, _ = _tree_samples(RequestData(spark, data_dir))
     return samples.select("request_id", F.col("tree_id").cast("int"), "point_id", "features")
 
 
@@ -232,9 +231,9 @@ def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One isolation tree per request and tree from its sample, as node rows."""
     d = RequestData(spark, data_dir)
-    samples, local = _tree_samples(d)
+    samples, local, largest = _tree_samples(d)
     grow_in = samples.join(F.broadcast(local.select("request_id", "seed", "depth_limit")), "request_id")
-    return grow_trees(grow_in, "request_id").select("request_id", *NODE_COLUMNS)
+    return grow_trees(grow_in, "request_id", largest=largest).select("request_id", *NODE_COLUMNS)
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from isospark.functions.pathlen import py_depth_limit
 from isospark.operators.scoring import compile_forest
-from isospark.operators.trees import grow_tree
+from isospark.operators.trees import build_trees, grow_tree
 
 
 def _check_tree(nodes, x, limit):
@@ -89,3 +89,17 @@ def test_walk_follows_strict_comparison_and_missing_nodes():
     paths = forest.path_lengths(idx)
     assert paths[:, 1].tolist() == [0.0, 0.0, 0.0]
     assert paths[0, 0] == 1.0 and abs(paths[1, 0] - (1 + 1.2073923576)) < 1e-9
+
+
+def test_large_samples_grow_the_same_trees_node_by_node(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for forest, tree, n, width in ((1, 0, 300, 3), (1, 1, 180, 3), (2, 0, 40, 1), (3, 0, 90, 2), (4, 0, 70, 0)):
+        x = rng.standard_normal((n, width)).round(1)
+        if forest == 3:
+            x[:] = 5.0
+        rows += [(forest, tree, r.tolist(), 11, 7) for r in x]
+    samples = spark.createDataFrame(rows, "forest long, tree_id int, features array<double>, seed long, depth_limit int")
+    whole = sorted(map(tuple, build_trees(samples, "forest", largest=300).collect()), key=lambda r: r[:3])
+    parts = sorted(map(tuple, build_trees(samples, "forest", task_rows=25).collect()), key=lambda r: r[:3])
+    assert whole == parts and len(whole) > 100
