@@ -54,8 +54,32 @@ def test_pairs_at_the_bound_share_a_filter_at_every_table_size(dimension, lopsid
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     across -= (across * x).sum(axis=1, keepdims=True) * x
     y = 0.98 * x + (1 - 0.98**2) ** 0.5 * across / np.linalg.norm(across, axis=1, keepdims=True)
-    shared = nv.closest_filters(x, codewords)[:, :, None] == nv.closest_filters(y, codewords)[:, None, :]
-    assert shared.any(axis=(1, 2)).mean() >= 0.997
+    entered = [set(zip(*map(np.ndarray.tolist, nv.filters_of(side, codewords)))) for side in (x, y)]
+    assert len({row for row, _ in entered[0] & entered[1]}) >= 0.997 * len(x)
+
+
+def test_vectors_enter_all_filters_whose_cap_holds_them():
+    x = np.random.default_rng(8).standard_normal((300, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected, before = set(), 0
+    for first, second, cap in nv.codebooks(16, 32):
+        scores = (x @ first.T)[:, :, None] + (x @ second.T)[:, None, :]
+        row, i, j = np.nonzero(scores >= cap)
+        expected |= set(zip(row.tolist(), (before + i * len(second) + j).tolist()))
+        before += len(first) * len(second)
+    assert set(zip(*map(np.ndarray.tolist, nv.filters_of(x, 32)))) == expected
+
+
+def test_large_groups_of_near_copies_are_compared_in_parts(spark):
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal(24) + rng.standard_normal((400, 24)) * 0.12
+    x = np.concatenate([x, rng.standard_normal((50, 24))])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    whole = {r["vec_id"]: tuple(r) for r in nv.near_vectors(df).collect()}
+    assert {r["vec_id"]: tuple(r) for r in nv.near_vectors(df, part_vectors=40).collect()} == whole
+    assert all(whole[i][1] <= n for i, n in enumerate(links)) and sum(r[1] for r in whole.values()) >= 0.99 * links.sum() > 10_000
 
 
 def test_empty_table(spark):
