@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isospark.functions.geometry import nearest_center
+from isospark.runtime import broadcast_small
 
 
 def subset_points(points: DataFrame, keys: DataFrame, key: str, positions: list[int]) -> DataFrame:
@@ -51,7 +52,7 @@ def nearest_center_distance(points: DataFrame, centres: DataFrame, key: str) ->
     vectors. Groups without centres are skipped; a centre whose width differs
     from a point's fails the job.
     """
-    joined = points.join(F.broadcast(centres.select(key, "centres")), key, "inner")
+    joined = points.join(broadcast_small(centres.select(key, "centres")), key, "inner")
     bad = F.exists("centres", lambda c: F.size(c) != F.size("features"))
     best = nearest_center(F.col("features"), F.col("centres"))
     checked = F.when(bad, F.raise_error(F.lit("a centre's width differs from the points'"))).otherwise(best)
