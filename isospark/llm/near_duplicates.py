@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isospark.llm.groups import by_group, components, spread
+from isospark.llm.groups import by_group, components, connect, spread
 from isospark.runtime import broadcast_small, ship_package, stored
 
 SHINGLE_WORDS = 5
@@ -26,6 +26,8 @@ MAX_DEPTH = 4
 # Nodes up to this size are compared too, and need not branch, if that takes no more comparisons a
 # text than in a full small node: so it is when most texts are near copies of each other.
 DENSE_TEXTS = 50_000
+# Shingles of a candidate group that one task confirms; larger groups are shared out.
+GROUP_SHINGLES = 4_000_000
 
 _ODD = np.random.default_rng(7).integers(0, 1 << 63, (2, HASHES), np.int64).view(np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -122,13 +124,36 @@ def _branch(rows: DataFrame, roots: bool) -> DataFrame:
     return rows.mapInArrow(children, "node long, set binary")
 
 
+def _agreeing(signatures: list[bytes], agreement: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which texts have a signature that agrees with that of text ``i`` in enough places."""
+    marks = np.frombuffer(b"".join(signatures), "<u4").reshape(-1, HASHES)
+    return lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= agreement
+
+
+def _similar(shingles: list[bytes], min_percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Which texts have a whole shingle set that is similar enough to that of text ``i``."""
+    sets = [np.frombuffer(s, "<u8") for s in shingles]
+    sizes = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    sets = [codes[e - n: e] for e, n in zip(ends, sizes)]
+    marked = np.zeros(len(codes), bool)
+
+    def similar(i: int, rest: np.ndarray) -> np.ndarray:
+        marked[sets[i]] = True
+        starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
+        common = np.add.reduceat(marked[np.concatenate([sets[j] for j in rest])], starts, dtype=np.int64)
+        marked[sets[i]] = False
+        return 100 * common >= min_percent * (sizes[i] + sizes[rest] - common)
+
+    return similar
+
+
 def _candidates(texts: DataFrame, agreement: int) -> DataFrame:
     """Links (a, b) between sets whose signatures agree often enough, spanning each node of the trees."""
 
-    def compare(node: pa.Table, most_each: int | None) -> pa.Table | None:
-        marks = np.frombuffer(b"".join(node["marks"].to_pylist()), "<u4").reshape(-1, HASHES)
-        links = spread(len(marks), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= agreement,
-                       most_each and most_each * len(marks))
+    def compare(node: pa.Table) -> pa.Table | None:
+        links = spread(node.num_rows, _agreeing(node["marks"].to_pylist(), agreement), (NODE_TEXTS // 2 + 1) * node.num_rows)
         if links is None:  # the node has to branch
             return pa.table({"node": node["node"][:1], "a": pa.nulls(1, pa.binary()), "b": pa.nulls(1, pa.binary())})
         if not links:
@@ -139,18 +164,18 @@ def _candidates(texts: DataFrame, agreement: int) -> DataFrame:
 
     rows, found = _branch(texts, roots=True), None
     for depth in range(1, MAX_DEPTH + 1):
-        last = depth == MAX_DEPTH
         rows = stored(rows, "paths")
         sizes = rows.groupBy("node").count().where("count > 1")
         shared = stored(rows.join(sizes, "node").join(texts.select("set", "marks"), "set"), "nodes")
-        most = None if last else NODE_TEXTS // 2 + 1
-        fitting = shared if last else shared.where(F.col("count") <= DENSE_TEXTS)
-        compared = stored(by_group(fitting.select("node", "set", "marks"), "node", partial(compare, most_each=most),
-                                   "node long, a binary, b binary"), "candidates")
+        if depth == MAX_DEPTH:
+            members = shared.select(F.col("node").alias("group"), F.col("set").alias("item"), F.col("marks").alias("data"),
+                                    F.ceil(F.col("count") / DENSE_TEXTS).alias("blocks"))
+            return found.union(connect(members, lambda rows: rows, partial(_agreeing, agreement=agreement))).distinct()
+        fitting = shared.where(F.col("count") <= DENSE_TEXTS)
+        compared = stored(by_group(fitting.select("node", "set", "marks"), "node", compare, "node long, a binary, b binary"),
+                          "candidates")
         links = compared.where("a is not null").select("a", "b")
         found = links if found is None else found.union(links)
-        if last:
-            return found.distinct()
         open_nodes = compared.where("a is null").select("node").union(
             shared.where(F.col("count") > DENSE_TEXTS).select("node").distinct())
         large = shared.join(broadcast_small(open_nodes), "node", "left_semi")
@@ -159,29 +184,6 @@ def _candidates(texts: DataFrame, agreement: int) -> DataFrame:
         rows = _branch(large, roots=False)
 
 
-def _confirm(group: pa.Table, min_percent: int) -> pa.Table | None:
-    """Links between texts of one candidate group whose whole sets are similar enough."""
-    sets = [np.frombuffer(s, "<u8") for s in group["shingles"].to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    ends = np.cumsum(sizes)
-    sets = [codes[e - n: e] for e, n in zip(ends, sizes)]
-    marked = np.zeros(len(codes), bool)
-
-    def similar(i: int, rest: np.ndarray) -> np.ndarray:
-        marked[sets[i]] = True
-        starts = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
-        common = np.add.reduceat(marked[np.concatenate([sets[j] for j in rest])], starts, dtype=np.int64)
-        marked[sets[i]] = False
-        return 100 * common >= min_percent * (sizes[i] + sizes[rest] - common)
-
-    links = spread(len(sets), similar)
-    if not links:
-        return None
-    a, b = np.array(links).T
-    return pa.table({"a": group["set"].take(pa.array(a)), "b": group["set"].take(pa.array(b))})
-
-
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -194,11 +196,13 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", min
 
     Texts with equal sets are joined first, by a fingerprint, so only one of
     them enters the trees. Signatures find candidates, and every candidate group
-    is confirmed on whole sets; each set is shuffled once.
+    is confirmed on whole sets, by several tasks if it is large; the sets of other
+    groups are shuffled once.
     """
     ship_package(docs.sparkSession)
     sketches = stored(_sketches(docs, id, text), "sketches")
-    texts = stored(sketches.where("n > 0").groupBy("set").agg(F.first("marks").alias("marks"), F.min("id").alias("id")), "texts")
+    texts = stored(sketches.where("n > 0").groupBy("set").agg(
+        F.first("marks").alias("marks"), F.first("n").alias("n"), F.min("id").alias("id")), "texts")
     grouped = components(_candidates(texts, min_agreement(min_percent)))
     id_type = docs.schema[id].dataType.simpleString()
 
@@ -208,15 +212,21 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", min
             # An id that is used twice also brings its other texts; they answer for themselves.
             asked = pa.array([_fingerprint(s) == name for s, name in zip(sets, batch.column(1).to_pylist())])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["root", "set", "shingles"]).filter(asked)
-
-    # One document of each set in a candidate group brings its text.
-    asked = (texts.join(grouped.withColumnRenamed("id", "member"), F.col("set") == F.col("member"))
-             .select(F.col("id").alias("asked"), "root", "set"))
-    read = (docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(asked, F.col("id").eqNullSafe(F.col("asked")))
-            .select("root", "set", "text").mapInArrow(whole_sets, "root binary, set binary, shingles binary"))
-    confirmed = components(by_group(read, "root", lambda group: _confirm(group, min_percent), "a binary, b binary"))
+                [batch.column(0), batch.column(1), pa.array([s.tobytes() for s in sets], pa.binary()), batch.column(3)],
+                names=["group", "item", "data", "blocks"]).filter(asked)
+
+    members = stored(texts.join(grouped.withColumnRenamed("id", "member"), F.col("set") == F.col("member"))
+                     .select(F.col("id").alias("asked"), F.col("root").alias("group"), F.col("set").alias("item"), "n"), "members")
+    large = members.groupBy("group").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks")).where("blocks > 1")
+    members = members.join(broadcast_small(stored(large, "large-groups")), "group", "left").fillna(1, "blocks")
+
+    def read(members: DataFrame) -> DataFrame:
+        """One document of each set in a candidate group brings its text."""
+        return (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+                .join(members, F.col("id").eqNullSafe(F.col("asked"))).select("group", "item", "text", "blocks")
+                .mapInArrow(whole_sets, "group binary, item binary, data binary, blocks long"))
+
+    confirmed = components(connect(members, read, partial(_similar, min_percent=min_percent)))
 
     labelled = sketches.select("id", "n", "set").join(confirmed.withColumnRenamed("id", "member"), F.col("set") == F.col("member"), "left") \
         .select("id", "n", F.coalesce("root", "set").alias("root"))

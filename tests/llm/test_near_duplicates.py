@@ -32,11 +32,12 @@ def plain_components(rows):
     return {(id, len(sets[i]), least[find(i)], id == least[find(i)]) for i, (id, _) in enumerate(rows)}
 
 
-@pytest.mark.parametrize("node_texts, dense_texts", [(1000, 50_000), (5, 5), (5, 50_000)])
-def test_matches_all_pairs(spark, monkeypatch, node_texts, dense_texts):
-    # Small node limits send the same texts through deeper trees.
+@pytest.mark.parametrize("node_texts, dense_texts, group_shingles", [(1000, 50_000, 4_000_000), (5, 5, 300), (5, 50_000, 4_000_000)])
+def test_matches_all_pairs(spark, monkeypatch, node_texts, dense_texts, group_shingles):
+    # Small node limits send the same texts through deeper trees; small groups are shared out.
     monkeypatch.setattr(nd, "NODE_TEXTS", node_texts)
     monkeypatch.setattr(nd, "DENSE_TEXTS", dense_texts)
+    monkeypatch.setattr(nd, "GROUP_SHINGLES", group_shingles)
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefgh") + str(rng.randrange(300))
     # Made-up texts: chains of edits, copies, a passage shared by many, odd white space.
