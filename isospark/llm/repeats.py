@@ -29,12 +29,18 @@ REACH = PASSAGE - ANCHOR
 # One bit for each hash slot in which an anchor repeats. The map has this size for any corpus; a
 # fuller one lets more unique anchors into the sort, which changes its cost but no result.
 FILTER_BITS = 1 << 28
-SLICES = 256
-# Text that is sorted into one run.
+# The map is made in slices; each takes the anchor hashes of about this much text.
+MIN_SLICES = 256
+SLICE_BYTES = 256 << 20
+# Text, and suffixes, that are sorted into one run.
 RUN_BYTES = 8 << 20
+RUN_SUFFIXES = 1 << 18
 SUFFIX = 104  # passage length in whole 8-byte words
 
+RUNS = pa.schema([("part", pa.int64()), *((name, pa.binary()) for name in ("known", "tails", "left", "facts", "found"))])
+
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_CONTEXT = np.random.default_rng(5).integers(1, 1 << 63, REACH // 4, np.uint64)
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, ...]:
@@ -69,19 +75,38 @@ def _utf8(batch: pa.RecordBatch) -> list[bytes]:
     return [b"" if v is None else v for v in batch.column("text").cast(pa.binary()).to_pylist()]
 
 
+def _at_most_twice(hashes: np.ndarray) -> np.ndarray:
+    """Every hash once, and those that repeat once more."""
+    distinct, times = np.unique(hashes, return_counts=True)
+    return np.concatenate([distinct, distinct[times > 1]])
+
+
+def _joined(ranges: np.ndarray) -> np.ndarray:
+    """Ranges (id, first, last) with those that touch made one; of two of an id, the later starts and ends no earlier."""
+    ranges = ranges[np.lexsort([ranges[:, 1], ranges[:, 0]])]
+    apart = np.ones(len(ranges) + 1, bool)
+    apart[1:-1] = (ranges[1:, 0] != ranges[:-1, 0]) | (ranges[1:, 1] > ranges[:-1, 2] + 1)
+    return np.column_stack([ranges[apart[:-1], :2], ranges[apart[1:], 2]])
+
+
 def _repeated_slots(docs: DataFrame) -> bytes:
     """The bit map of hash slots in which at least two anchors fall with the same hash."""
-    width = FILTER_BITS // SLICES
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = MIN_SLICES
+    while slices * SLICE_BYTES < size and slices < FILTER_BITS // 8:
+        slices *= 2
+    width = FILTER_BITS // slices
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h = np.concatenate([np.zeros(0, np.uint64), *(anchors(t)[1] for t in _utf8(batch))])
+            h = _at_most_twice(h)
             part = (h % np.uint64(FILTER_BITS)).astype(np.int64) // width
             order = np.argsort(part)
-            cuts = np.searchsorted(part[order], np.arange(SLICES + 1))
+            cuts = np.searchsorted(part[order], np.arange(slices + 1))
             h = h[order]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SLICES), pa.int32()), pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])],
+                [pa.array(range(slices), pa.int32()), pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])],
                 names=["part", "hashes"])
 
     def repeated(group: pa.Table) -> pa.Table | None:
@@ -90,9 +115,9 @@ def _repeated_slots(docs: DataFrame) -> bytes:
         bits[(h[1:][h[1:] == h[:-1]] % np.uint64(width)).astype(np.int64)] = True
         return pa.table({"part": group["part"][:1], "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)])})
 
-    slices = by_group(docs.mapInArrow(hashes, "part int, hashes binary"), "part", repeated, "part int, bits binary")
-    bits = {r["part"]: zlib.decompress(r["bits"]) for r in slices.toLocalIterator()}
-    return b"".join(bits.get(i, bytes(width // 8)) for i in range(SLICES))
+    maps = by_group(docs.mapInArrow(hashes, "part int, hashes binary"), "part", repeated, "part int, bits binary")
+    bits = {r["part"]: zlib.decompress(r["bits"]) for r in maps.toLocalIterator()}
+    return b"".join(bits.get(i, bytes(width // 8)) for i in range(slices))
 
 
 def _common(a: np.ndarray) -> np.ndarray:
@@ -106,45 +131,65 @@ def _common(a: np.ndarray) -> np.ndarray:
 def sorted_runs(docs: DataFrame, slots: bytes, parts: int) -> DataFrame:
     """Suffixes at possibly repeated anchors as sorted, front-coded runs, one per portion of text and part.
 
-    Suffixes whose anchors are equal go to the same part.
+    Suffixes whose anchors are equal go to the same part. Of suffixes that are equal
+    within a run only the earliest goes on; ``found`` has the passages of the others,
+    which are repeats whatever the other runs hold.
     """
     shared = docs.sparkSession.sparkContext.broadcast(slots)
 
-    def run(texts: list[bytes], ids: list[int], slot_bits: np.ndarray) -> pa.RecordBatch | None:
-        rows, at = [], SUFFIX
-        for id, text in zip(ids, texts):
-            place, h, first, last = anchors(text)
-            slot = (h % np.uint64(FILTER_BITS)).astype(np.int64)
-            keep = slot_bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
-            place, h, first, last = place[keep], h[keep], first[keep], last[keep]
-            rows.append((np.full(len(place), id), place, first, last, place + at, h))
-            at += len(text)
-        id, place, first, last, where, h = (np.concatenate(x) for x in zip(*rows))
-        if not len(id):
-            return None
-        data = np.frombuffer(b"\0" * SUFFIX + b"".join(texts) + b"\0" * SUFFIX, np.uint8)
-        right = data[where[:, None] + np.arange(SUFFIX)]
+    def sort(data: np.ndarray, rows: np.ndarray) -> tuple[dict, np.ndarray]:
+        """One sorted run of suffixes, and those that repeat an earlier one of the run in every byte that counts."""
+        id, place, first, last, where, h = rows
+        right = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SUFFIX)[where])
         right[np.arange(SUFFIX) >= (last + PASSAGE - place)[:, None]] = 0
+        back = place - first
+        left = np.lib.stride_tricks.sliding_window_view(data, REACH)[where - REACH][:, ::-1].copy()
+        left[np.arange(REACH) >= back[:, None]] = 0
+        # Brings equal rows together; whether they are equal is then seen from the bytes.
+        context = left.view("<u4") @ _CONTEXT + back.astype(np.uint64) * _A + (place - last).astype(np.uint64) * _B
         part = (h >> np.uint64(40)).astype(np.int64) % parts
-        order = np.lexsort([*right.view(">u8").T[::-1], part])
-        part, right = part[order], right[order]
+        order = np.lexsort([place, id, context, *right.view(">u8").T[::-1], part])
+        part, right, left = part[order], right[order], left[order]
+        id, place, first, last, back = (x[order] for x in (id, place, first, last, back))
+        new = np.ones(len(id), bool)
+        new[1:] = ((np.diff(part) != 0) | (np.diff(back) != 0) | (np.diff(last - place) != 0)
+                   | (right[1:] != right[:-1]).any(axis=1) | (left[1:] != left[:-1]).any(axis=1))
+        earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # A copy under the same id stands at the same place, which is no earlier one.
+        repeats = (id != id[earliest]) | (place != place[earliest])
+        found = _joined(np.stack([id, first, last], axis=1)[repeats])
+        part, right, left, back = part[new], right[new], left[new], back[new]
+        facts = np.stack([id, place, first, last], axis=1)[new]
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         known = _common(right)
         known[cuts] = 0
         tails = right[np.arange(SUFFIX) >= known[:, None]]
         ends = np.concatenate([[0], np.cumsum(SUFFIX - known)])
-        back = (place - first)[order]
-        left = data[where[order, None] - 1 - np.arange(REACH)][np.arange(REACH) < back[:, None]]
+        left = left[np.arange(REACH) < back[:, None]]
         left_ends = np.concatenate([[0], np.cumsum(back)])
-        facts = np.stack([id, place, first, last], axis=1)[order]
         bounds = list(zip(cuts, [*cuts[1:], len(part)]))
-        return pa.RecordBatch.from_arrays([
-            pa.array(part[cuts]),
-            pa.array([known[a:b].astype(np.uint8).tobytes() for a, b in bounds]),
-            pa.array([tails[ends[a]: ends[b]].tobytes() for a, b in bounds]),
-            pa.array([left[left_ends[a]: left_ends[b]].tobytes() for a, b in bounds]),
-            pa.array([facts[a:b].tobytes() for a, b in bounds]),
-        ], names=["part", "known", "tails", "left", "facts"])
+        return {
+            "part": part[cuts].tolist(),
+            "known": [known[a:b].astype(np.uint8).tobytes() for a, b in bounds],
+            "tails": [tails[ends[a]: ends[b]].tobytes() for a, b in bounds],
+            "left": [left[left_ends[a]: left_ends[b]].tobytes() for a, b in bounds],
+            "facts": [facts[a:b].tobytes() for a, b in bounds],
+        }, found
+
+    def run(texts: list[bytes], ids: list[int], slot_bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows, at = [], SUFFIX
+        for id, text in zip(ids, texts):
+            place, h, first, last = anchors(text)
+            slot = (h % np.uint64(FILTER_BITS)).astype(np.int64)
+            keep = slot_bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 == 1
+            place, h, first, last = place[keep], h[keep], first[keep], last[keep]
+            rows.append((np.full(len(place), id), place, first, last, place + at, h))
+            at += len(text)
+        columns = [np.concatenate(x) for x in zip(*rows)]
+        data = np.frombuffer(b"\0" * SUFFIX + b"".join(texts) + b"\0" * SUFFIX, np.uint8)
+        for start in range(0, len(columns[0]), RUN_SUFFIXES):
+            sorted_run, found = sort(data, [c[start: start + RUN_SUFFIXES] for c in columns])
+            yield pa.RecordBatch.from_pydict({**sorted_run, "found": [found.tobytes(), *[b""] * (len(sorted_run["part"]) - 1)]}, RUNS)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slot_bits = np.frombuffer(shared.value, np.uint8)
@@ -154,12 +199,10 @@ def sorted_runs(docs: DataFrame, slots: bytes, parts: int) -> DataFrame:
             for i, text in enumerate(texts):
                 size += len(text)
                 if size >= RUN_BYTES or i == len(texts) - 1:
-                    out = run(texts[start: i + 1], ids[start: i + 1], slot_bits)
-                    if out is not None:
-                        yield out
+                    yield from run(texts[start: i + 1], ids[start: i + 1], slot_bits)
                     start, size = i + 1, 0
 
-    return docs.mapInArrow(runs, "part long, known binary, tails binary, left binary, facts binary")
+    return docs.mapInArrow(runs, "part long, known binary, tails binary, left binary, facts binary, found binary")
 
 
 def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> tuple[list[int], list[int]]:
@@ -256,6 +299,7 @@ def repeated_starts(shared: np.ndarray, left: np.ndarray, facts: np.ndarray) ->
 
 def _merge_part(part: pa.Table) -> pa.Table | None:
     runs, lefts, facts = [], [], []
+    found = np.frombuffer(b"".join(part["found"].to_pylist()), np.int64).reshape(-1, 3)
     for known, tails, left, fact in zip(*(part[n].to_pylist() for n in ("known", "tails", "left", "facts"))):
         strings, at, text = [], 0, b""
         for same in known:
@@ -272,7 +316,8 @@ def _merge_part(part: pa.Table) -> pa.Table | None:
     # The j-th output of a run is its j-th row.
     rows = np.empty(len(order), np.int64)
     rows[np.argsort(order, kind="stable")] = np.arange(len(order))
-    found = repeated_starts(np.array(shared), np.concatenate(lefts)[rows], np.concatenate(facts)[rows])
+    merged = repeated_starts(np.array(shared), np.concatenate(lefts)[rows], np.concatenate(facts)[rows])
+    found = np.concatenate([found, merged])
     return pa.table(dict(zip(("id", "first", "last"), found.T))) if len(found) else None
 
 

@@ -37,9 +37,10 @@ def test_merge_matches_sorting():
         assert shared == [0] * bool(merged) + [common(a, b) for a, b in zip(merged, merged[1:])]
 
 
-@pytest.mark.parametrize("run_bytes", [1 << 23, 2_000])
-def test_matches_a_plain_search(spark, monkeypatch, run_bytes):
+@pytest.mark.parametrize("run_bytes, run_suffixes", [(1 << 23, 1 << 18), (2_000, 1 << 18), (1 << 23, 50)])
+def test_matches_a_plain_search(spark, monkeypatch, run_bytes, run_suffixes):
     monkeypatch.setattr(repeats, "RUN_BYTES", run_bytes)
+    monkeypatch.setattr(repeats, "RUN_SUFFIXES", run_suffixes)
     rng = random.Random(8)
     write = lambda n: "".join(rng.choice(["the ", "of ", "été ", "ab", "\0", "cd", "\n", "漢"]) for _ in range(n))
     shared = [write(60) for _ in range(6)]
@@ -68,3 +69,12 @@ def test_different_texts_under_one_id(spark):
     assert len(out) == len(rows)
     kept = {r["text"]: r["kept_text"] for r in out}
     assert kept == {shared + "x": shared + "x", short: short, short + shared: short, shared: "", "c" * 400: "c", None: ""}
+
+
+def test_long_runs_of_one_character_send_few_suffixes_on(spark):
+    # Made-up ruler lines, as in plain-text tables.
+    docs = spark.createDataFrame([(1, "-" * 600_000), (2, "x" + "-" * 600_000)], "id long, text string").coalesce(1)
+    runs = repeats.sorted_runs(docs, b"\xff" * (repeats.FILTER_BITS // 8), 4).collect()
+    assert sum(len(r["known"]) for r in runs) < 100
+    out = {r["id"]: (r["n_removed"], r["n_spans"]) for r in repeats.cut_repeats(docs, "id").collect()}
+    assert out == {1: (599_999, 1), 2: (600_000, 1)}
