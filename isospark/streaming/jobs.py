@@ -209,7 +209,8 @@ def start_running_top(spark: SparkSession, source: str, models: DataFrame, nodes
 
     State is bounded: N rows and one counter per model. Each micro-batch
     merges its own top N (found with a map-side limited window) into the
-    previous state and writes the new state under its batch id.
+    previous state and writes the new state under its batch id. Models count
+    from the first micro-batch on, with or without a line of their own.
     """
     if n < 1:
         raise ValueError("N must be at least 1")
@@ -217,8 +218,11 @@ def start_running_top(spark: SparkSession, source: str, models: DataFrame, nodes
         "model_id", "anomaly_score", "line_no", "row_id",
         is_anomaly_label(F.col("label")).cast("long").alias("anom"), F.col("_labelled").alias("labelled"),
     )
+    unseen = model_tables(models, files).select(
+        "model_id", F.lit(0).cast("long").alias("total"), F.col("file_label_pos").isNotNull().alias("labelled"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         prev_top = _latest_state(spark, out, batch_id, "top", _TOP_SCHEMA)
         prev_tot = _latest_state(spark, out, batch_id, "totals", "model_id bigint, total bigint, labelled boolean")
         w = Window.partitionBy("model_id").orderBy(F.col("anomaly_score").desc(), F.col("line_no").asc())
@@ -226,9 +230,10 @@ def start_running_top(spark: SparkSession, source: str, models: DataFrame, nodes
         merged = prev_top.unionByName(batch_top).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
         merged.write.mode("overwrite").parquet(f"{out}/top/batch_id={batch_id}")
         tot = batch.groupBy("model_id").agg(F.sum("anom").alias("total"), F.max("labelled").alias("labelled"))
-        totals = prev_tot.unionByName(tot).groupBy("model_id").agg(
+        totals = prev_tot.unionByName(tot).unionByName(unseen).groupBy("model_id").agg(
             F.sum("total").alias("total"), F.max("labelled").alias("labelled"))
         totals.write.mode("overwrite").parquet(f"{out}/totals/batch_id={batch_id}")
+        batch.unpersist()
 
     return _start_batches(rows, merge, checkpoint, available_now=available_now)
 

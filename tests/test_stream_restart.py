@@ -64,3 +64,21 @@ def test_a_replay_bound_keeps_the_same_points_when_replays_arrive_within_it(spar
     run_to_end(jobs.start_ingest_points(spark, source, requests, files, bounded, str(tmp_path / "ck2"),
                                         replay_bound="30 days"))
     assert _rows(spark, bounded) == _rows(spark, unbounded)
+
+
+def test_labelled_models_without_lines_have_metrics(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    models, nodes, files = (read_table(spark, data_dir, t) for t in ("forest_models", "forest_nodes", "source_files"))
+    labelled = models.join(files.where("label_pos is not null"), "file_id").select("model_id", "file_id").collect()
+    silent = labelled[0]["file_id"]
+    source = str(tmp_path / "file_rows.parquet")
+    read_table(spark, data_dir, "file_rows").where(F.col("file_id") != silent).write.parquet(source)
+    out = str(tmp_path / "out")
+    run_to_end(jobs.start_running_top(spark, f"{tmp_path}/file_rows*.parquet", models, nodes, files, out, str(tmp_path / "ck")))
+    found = {r["model_id"]: r for r in jobs.running_metrics_result(spark, out).collect()}
+    assert set(found) == {r["model_id"] for r in labelled}
+    for row in labelled:
+        r = found[row["model_id"]]
+        if row["file_id"] == silent:
+            assert (r["tp"], r["total_anomalies"], r["precision_pct"], r["recall_pct"]) == (0, 0, 0.0, None)
+    assert any(r["total_anomalies"] for r in found.values())
