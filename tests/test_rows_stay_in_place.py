@@ -31,3 +31,10 @@ def test_request_points_are_read_without_a_shuffle(spark):
     points = points_from(assess_in_order(lines, requests, files), requests)
     assert "Exchange hashpartitioning(request_id" not in _plan(points)
     assert [r["row_id"] for r in points.orderBy("point_id").collect()] == [i for i in range(79, -1, -1) if i != 3]
+
+
+def test_only_repeated_lines_are_compared(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
+    lines = dedupe_lines(spark.createDataFrame(rows, "row_id long, text string"), ("text",))
+    assert sorted(map(repr, map(tuple, lines.collect()))) == sorted(map(repr, set(rows)))
+    assert "_again" in _plan(lines)
