@@ -8,11 +8,10 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from isospark.functions.labels import is_anomaly_label
 from isospark.operators.detection import fit_and_score
-from isospark.operators.prepare import features_complete
 from isospark.operators.ranking import rank_by_score
 from isospark.plans.detect import PARAMETERS, detect_requests
 from isospark.runtime import local_frame, stored
-from isospark.sources.csv_files import CsvFile, number_points, read_fields, scan_csv
+from isospark.sources.csv_files import CsvFile, number_fields, read_fields, scan_csv
 from isospark.sources.csv_text import csv_field, fixed, write_ordered_folders
 from isospark.sources.runs import new_run
 
@@ -31,11 +30,11 @@ def detect_by_position(spark: SparkSession, requests: DataFrame, root: str, stri
     """
     files = [CsvFile(r["request_id"], r["path"], r["feature_pos"], r["label_pos"], r["has_header"])
              for r in requests.orderBy("request_id").collect()]
-    fields = stored(read_fields(spark, files, strict), "csv-fields")
-    skipped = fields.groupBy("file_id").agg(F.count_if(~features_complete()).alias("skipped"), F.count(F.lit(1)).alias("lines"))
+    fields = number_fields(read_fields(spark, files, strict))
+    skipped = fields.groupBy("file_id").agg(F.count_if(F.col("point_id").isNull()).alias("skipped"), F.count(F.lit(1)).alias("lines"))
     for r in skipped.orderBy("file_id").toLocalIterator():
         print(f"request {r['file_id']}: {r['skipped']} of {r['lines']} lines skipped")
-    points = number_points(fields).withColumnRenamed("file_id", "request_id")
+    points = fields.where("point_id IS NOT NULL").withColumnRenamed("file_id", "request_id")
     labelled = F.coalesce(F.col("label_pos") >= 0, F.lit(False))
     return detect_requests(points, requests.select("request_id", *PARAMETERS, labelled.alias("labelled")), root)
 

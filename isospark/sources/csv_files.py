@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from isospark.operators.indexing import dense_index
-from isospark.operators.prepare import assemble_features, attach_label, drop_invalid_rows
+from isospark.operators.indexing import number_pieces
+from isospark.operators.prepare import assemble_features, attach_label, features_complete
 from isospark.runtime import broadcast_small, local_frame
 from isospark.sources.csv_records import PLACE, read_records, split_fields
 
@@ -83,9 +83,12 @@ def read_fields(spark: SparkSession, files: list[CsvFile], strict: bool = True)
         "file_id", *PLACE, "feature_names", "features", "label")
 
 
-def number_points(fields: DataFrame) -> DataFrame:
-    """The records of ``read_fields`` whose features are all numbers, with ``point_id`` from 0 in file order."""
-    return dense_index(drop_invalid_rows(fields), ["file_id"], PLACE, "point_id", keep_input=False).select(
+def number_fields(fields: DataFrame) -> DataFrame:
+    """The records of ``read_fields``, written once; ``point_id`` numbers those whose features are all numbers.
+
+    It counts from 0 in file order and is null for the others.
+    """
+    return number_pieces(fields, "file_id", PLACE[:2], PLACE[2:], "point_id", features_complete()).select(
         "file_id", "point_id", "feature_names", "features", "label")
 
 
@@ -98,7 +101,7 @@ def scan_csv(spark: SparkSession, files: list[CsvFile], strict: bool = True) ->
     load, and so does a record with another field count than the first one,
     unless ``strict`` is off. A file without valid records gives no rows.
     """
-    return number_points(read_fields(spark, files, strict))
+    return number_fields(read_fields(spark, files, strict)).where("point_id IS NOT NULL")
 
 
 def scan_csv_file(spark: SparkSession, path: str, features: list[str | int], label: str | int | None = None,

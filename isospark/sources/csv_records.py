@@ -30,7 +30,7 @@ def _plain_uri(uri: str) -> str:
 def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Non-empty records of each path, a file or a folder of parts: path_no, ``PLACE`` and record.
 
-    ``PLACE`` orders a path's records. Quotes may only stand around a field,
+    ``PLACE`` orders a path's records, and those of a block lie together. Quotes may only stand around a field,
     and doubled inside it. Fails on a missing path and on a quote that is never
     closed. Lines may end with "\\n" or "\\r\\n".
     """
@@ -65,8 +65,10 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     joined = turned.where(~single).groupBy("_file", F.expr("_turn div 2")).agg(parts.alias("_parts")).select(
         "_file", F.col("_parts")[0]["_block"].alias("_block"), F.col("_parts")[0]["_seq"].alias("_seq"),
         F.array_join(F.transform("_parts", lambda p: p["value"]), "\n").alias("record"))
-    records = whole.unionByName(alone).unionByName(joined).where(~F.col("record").isin("", "\r"))
-    return stored(records.join(broadcast_small(known), "_file").select("path_no", *PLACE, "record"), "csv-records")
+    # The records of a block stay in one task, which can put them in order.
+    mended = alone.unionByName(joined).repartition("_file", "_block")
+    records = whole.unionByName(mended).where(~F.col("record").isin("", "\r"))
+    return records.join(broadcast_small(known), "_file").select("path_no", *PLACE, "record")
 
 
 def split_fields(records: DataFrame, shapes: list[tuple[int, int, bool]], strict: bool) -> DataFrame:

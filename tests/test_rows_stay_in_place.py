@@ -12,6 +12,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_numbered_rows_are_not_shuffled_by_their_readers(spark):
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"), F.lit("x").alias("long_text"))
+        numbered = dense_index(rows, ["g"], ["v"], "pos", kept=["v"])
+        assert numbered.columns == ["g", "v", "pos"]
+        assert "Exchange hashpartitioning" not in _plan(numbered)
+        assert {(r["g"], r["v"]): r["pos"] for r in numbered.collect()} == {(i % 3, i): i // 3 for i in range(100)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+
+
 def test_pieces_are_numbered_over_their_counted_rows(spark):
     rows = spark.range(200).select((F.col("id") % 2).alias("k"), F.floor(F.col("id") / 30).alias("b"), "id",
                                    (F.col("id") % 5 != 0).alias("ok")).repartition(4, "b")
