@@ -62,6 +62,7 @@ def score_requests(points: DataFrame, requests: DataFrame) -> DataFrame:
     params = requests.select("request_id", "num_trees", "sample_size", "seed")
     own = points.join(broadcast_small(requests.select("request_id")), "request_id", "left_semi")
     scored, _, _ = fit_and_score(own, params, "request_id")
+    scored = scored.select("request_id", "point_id", "label", "avg_path_length", "anomaly_score")
     ranked = rank_by_score(scored, ["request_id"], "anomaly_score", "point_id", "rank")
     ranked = ranked.withColumn("rank", F.col("rank").cast("long"))
     ranked = ranked.join(broadcast_small(requests.select("request_id", "top_n")), "request_id")
