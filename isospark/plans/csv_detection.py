@@ -60,8 +60,9 @@ def detect_csv_files(
                          StructField("sample_size", IntegerType()), StructField("seed", LongType())])
     params = local_frame(spark, [(k, num_trees, sample_size, seed) for k in loaded], schema)
     scored, _, _ = fit_and_score(points, params, "file_id")
-    ranked = stored(rank_by_score(scored, ["file_id"], "anomaly_score", "point_id").select(
-        "file_id", "point_id", "label", "avg_path_length", "anomaly_score", F.col("rank").cast("long")), "csv-scores")
+    scored = scored.select("file_id", "point_id", "label", "avg_path_length", "anomaly_score")
+    ranked = stored(rank_by_score(scored, ["file_id"], "anomaly_score", "point_id").withColumn(
+        "rank", F.col("rank").cast("long")), "csv-scores")
 
     run = new_run(results)
     line = F.concat_ws(",", F.col("point_id").cast("string"), fixed(F.col("anomaly_score"), 6),

@@ -51,3 +51,17 @@ def test_only_repeated_lines_are_compared(spark):
     lines = dedupe_lines(spark.createDataFrame(rows, "row_id long, text string"), ("text",))
     assert sorted(map(repr, map(tuple, lines.collect()))) == sorted(map(repr, set(rows)))
     assert "_again" in _plan(lines)
+
+
+def test_vectors_are_left_out_of_the_ranking(spark, monkeypatch, tmp_path):
+    seen = []
+    for module in (detect, csv_detection):
+        rank = module.rank_by_score
+        monkeypatch.setattr(module, "rank_by_score", lambda df, *a, rank=rank: (seen.append(df.columns), rank(df, *a))[1])
+    points = spark.createDataFrame([(1, i, [float(i)], "") for i in range(20)], "request_id long, point_id long, features array<double>, label string")
+    requests = spark.createDataFrame([(1, 5, 8, 1, 2)], "request_id long, num_trees int, sample_size int, seed long, top_n int")
+    assert detect.score_requests(points, requests).count() == 20
+    path = tmp_path / "points.csv"
+    path.write_text("a\n" + "\n".join(map(str, range(20))) + "\n")
+    assert csv_detection.detect_csv_files(spark, [csv_detection.CsvFile(1, str(path), ["a"])], str(tmp_path / "out"), 5, 8).count() == 20
+    assert len(seen) == 2 and all("features" not in columns for columns in seen)
