@@ -55,7 +55,7 @@ def embedding_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding scored by a forest fitted on all embeddings, ranked."""
     points = embedding_points(read_table(spark, data_dir, "embeddings"))
     scored, _, _ = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
+    ranked = rank_by_score(scored.drop("features"), ["forest"], "anomaly_score", "point_id")
     return ranked.select(
         F.col("point_id").alias("vec_id"), "avg_path_length", "anomaly_score", F.col("rank").cast("long").alias("rank")
     )
@@ -85,7 +85,7 @@ def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped = event_vectors(events).where(~finite_vector()).count()
     print(f"events dropped for a missing or non-finite value or k: {dropped}")
     scored, _, _ = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
+    ranked = rank_by_score(scored.drop("features"), ["forest"], "anomaly_score", "point_id")
     return ranked.select(F.col("point_id").alias("event_id"), "anomaly_score", F.col("rank").cast("long"))
 
 
@@ -100,7 +100,8 @@ def lineitem_points(lineitem: DataFrame) -> DataFrame:
     feats = F.array(*[F.col(c).cast("double") for c in LINEITEM_FEATURES])
     rows = lineitem.where(F.forall(feats, lambda x: x.isNotNull())).withColumn("features", feats)
     rows = rows.where(finite_vector()).withColumn("forest", F.lit(0).cast("long"))
-    numbered = dense_index(rows, ["forest"], cols, "point_id")
+    # All columns give the order, but only these go on; the table is cheaper to read twice than to keep.
+    numbered = dense_index(rows, ["forest"], cols, "point_id", keep_input=False, kept=["l_orderkey", "l_linenumber", "features"])
     return numbered.select("point_id", "l_orderkey", "l_linenumber", "features")
 
 
@@ -108,7 +109,7 @@ def lineitem_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line item scored on quantity, price, discount and tax."""
     points = lineitem_points(read_table(spark, data_dir, "lineitem"))
     scored, _, _ = score_vectors(points)
-    ranked = rank_by_score(scored, ["forest"], "anomaly_score", "point_id")
+    ranked = rank_by_score(scored.drop("features"), ["forest"], "anomaly_score", "point_id")
     return ranked.select(
         "point_id", F.col("l_orderkey").cast("long"), F.col("l_linenumber").cast("int"), "anomaly_score",
         F.col("rank").cast("long"),

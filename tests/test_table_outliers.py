@@ -49,3 +49,14 @@ def test_a_line_item_with_a_hundredfold_price_outscores_itself_and_the_median(sp
     own = scored.where(F.col("point_id") == first.first()["point_id"]).first()["anomaly_score"]
     median = scored.agg(F.percentile_approx("anomaly_score", 0.5, 100000)).first()[0]
     assert moved > own and moved > median
+
+
+def test_line_items_are_ordered_by_columns_that_are_not_kept(spark, monkeypatch):
+    from isospark.operators import indexing
+
+    write, written = indexing.materialize, []
+    monkeypatch.setattr(indexing, "materialize", lambda df, label: (written.append(df.columns), write(df, label))[1])
+    items = spark.createDataFrame([(1, 1, 5.0, 2.0, 0.1, 0.0, c) for c in "cab"], "l_orderkey long, l_linenumber int, l_quantity double, "
+                                  "l_extendedprice double, l_discount double, l_tax double, l_comment string")
+    assert sorted(r["point_id"] for r in lineitem_points(items).collect()) == [0, 1, 2]
+    assert "l_comment" not in written[0]
